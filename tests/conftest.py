@@ -7,11 +7,13 @@ copy of the tables with nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -74,12 +76,14 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     try:
         if pd.isna(v):
             return None
