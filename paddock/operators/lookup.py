@@ -2,8 +2,13 @@
 
 A lookup matches every attribute null-safely, so a row whose optional fields
 are null still finds its key and no result is dropped or multiplied.
-Dimensions are broadcast only after their row count was checked against a
-bound; past it, the join falls back to a shuffled hash or sort-merge join.
+
+The join strategy is left to Spark's size checks: a stored dimension is
+broadcast when its files are under ``spark.sql.autoBroadcastJoinThreshold``,
+and one computed in the same plan is measured at run time by adaptive query
+execution, which turns the sort-merge join into a broadcast join only when
+the measured size is under the threshold. Past it, the sort-merge join stays.
+``broadcast_if_small`` is the explicit form for callers that want a hint.
 """
 
 from __future__ import annotations
@@ -32,14 +37,12 @@ def lookup_key(
     dim: DataFrame,
     attributes: Sequence[str],
     key: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the dimension's ``key`` to ``rows`` by matching all ``attributes``.
 
     Nulls match nulls (``<=>``); Spark still plans it as an equi-join.
     """
     side = dim.select(F.col(key), *[F.col(a).alias(f"_dim_{a}") for a in attributes])
-    side = broadcast_if_small(side, max_broadcast_rows)
     cond = reduce(
         lambda x, y: x & y, [F.col(a).eqNullSafe(F.col(f"_dim_{a}")) for a in attributes]
     )

@@ -1,10 +1,11 @@
 """Dense surrogate keys (1..N, no gaps) assigned in a total order, without
 moving all rows into one partition.
 
-``Window.orderBy(...)`` with no partitioning would number rows correctly but
-sends every row to a single task. The two operators here keep the work
-distributed and only ever put a table whose size is bounded by the number of
-partitions (or by the racing calendar) in one place.
+``Window.orderBy(...)`` with no partitioning numbers rows correctly but sends
+every row to a single task, so it is used only after a count has shown the
+table to be small. Otherwise the operators here keep the work distributed and
+only ever put a table whose size is bounded by the number of partitions (or by
+the racing calendar) in one place.
 """
 
 from __future__ import annotations
@@ -18,13 +19,22 @@ from paddock.operators.storage import reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
+# Up to this many rows a table is numbered by one ordered window in a single
+# task: half a million narrow dimension rows sort in well under a second and
+# a few hundred megabytes at most, and this path needs no materialization.
+SINGLE_TASK_ROWS = 500_000
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def dense_number(
-    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N in ``order``.
 
@@ -32,6 +42,21 @@ def dense_number(
     ordered on all their columns), which makes the keys independent of input
     order and partitioning.
 
+    The rows are counted first. A table of at most ``single_task_rows`` rows
+    is numbered by ``row_number`` over one ordered window; its size bound was
+    just checked, and the result is deterministic, so nothing needs to be
+    materialized. Larger tables take the distributed path below.
+    """
+    if df.count() <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return dense_number_distributed(df, order, name, partitions)
+
+
+def dense_number_distributed(
+    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
+) -> DataFrame:
+    """Distributed form of :func:`dense_number` for tables of any size.
+
     Plan: range-partition on the order and sort within partitions; then
     ``monotonically_increasing_id`` holds the partition index in its upper 31
     bits and the row's place within the partition in its lower 33. The tagged

@@ -116,29 +116,22 @@ def monthly_refresh(
     store = store or scratch_path(spark, "snapshot-store")
     target = target or scratch_path(spark, "star")
 
-    decoded = ap.decode(ap.pages_of_month(spark, root, run_month))
-    taken = ap.taken_pages(decoded)
+    staged = extract.stage_month(spark, root, run_month, f"{store}/_staged/run_month={run_month}")
+    taken = ap.taken_entries(staged)
     quarantine = f"{store}/_quarantine"
-    (
-        decoded.where(~F.col("usable"))
-        .select("page_id", "run_id", "series", "request_offset", "http_status",
-                ap.quarantine_reason().alias("reason"))
-        .withColumn("run_month", F.lit(run_month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_month")
-        .parquet(f"{quarantine}/pages")
-    )
-    (
-        ap.quarantined_entries(taken)
-        .withColumn("run_month", F.lit(run_month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_month")
-        .parquet(f"{quarantine}/results")
-    )
-
-    write_month(ap.flatten_pages(taken), store, run_month)
+    for name, rows in (
+        ("pages", ap.unusable_pages(staged)),
+        ("results", ap.quarantined_entries(taken)),
+    ):
+        (
+            rows.withColumn("run_month", F.lit(run_month))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_month")
+            .parquet(f"{quarantine}/{name}")
+        )
+
+    write_month(ap.flatten(taken), store, run_month)
     filed = read_month(spark, store, run_month)
     (
         quality_report(filed)

@@ -1,13 +1,13 @@
 """Continuous flattening of result pages as the extract lands them.
 
-Each micro-batch decodes its pages once and writes, as its own partition:
-the metadata of its usable pages (the offset index), their valid entries
-tagged with the page id, and its quarantined pages and entries. The flat
-results table is the entries of the winning page of every offset (latest
-arrival, then larger page id) over the whole index, so a retry that lands
-days later replaces the rows of the earlier response of its offset, a
-replayed batch overwrites its own partition, and no entry is ever counted
-twice. Pages already beaten by a stored winner are not flattened.
+Each micro-batch decodes its pages once and writes the staged rows (entries
+and page heads, see ``paddock.sources.api_pages``) as its own ``batch_id``
+partition of the sink. The flat results table is the entries of the winning
+response of every offset (latest arrival, then larger page id) over all
+staged batches, so a retry landing days later replaces the rows of the
+earlier response of its offset, a batch replayed after a restart overwrites
+its own partition, and no entry is ever counted twice. Quarantined pages and
+entries are read from the same staged rows.
 """
 
 from __future__ import annotations
@@ -18,75 +18,48 @@ from pyspark.sql import functions as F
 from paddock import DEFAULT_RUN_MONTH
 from paddock.operators.storage import scratch_path
 from paddock.plans.standings import standings_table
-from paddock.schema import FLAT_NAMES
 from paddock.sources import api_pages as ap
 from paddock.sources.tables import API_PAGES
-from paddock.streaming.source import run_until_caught_up, stream_table, write_batch_partition
+from paddock.streaming.source import run_until_caught_up, stream_table
 
 
-def _index_path(sink: str) -> str:
-    return f"{sink}/page_index"
-
-
-def _rows_path(sink: str) -> str:
-    return f"{sink}/rows"
+def _staged_path(sink: str) -> str:
+    return f"{sink}/staged"
 
 
 def _standings_path(sink: str) -> str:
     return f"{sink}/standings"
 
 
-def stored_winners(spark: SparkSession, sink: str) -> DataFrame:
-    """Winning page id per (series, offset) over every batch written so far.
-
-    The index holds one small row per usable page, never a body.
-    """
-    index = spark.read.parquet(_index_path(sink))
-    return index.groupBy("series", "request_offset").agg(
-        F.max_by("page_id", F.struct(*ap.RECENCY)).alias("page_id")
-    )
-
-
 def ingest_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, sink: str
 ) -> DataFrame:
-    """Apply one micro-batch of landed pages to the sink.
-
-    Returns the series the batch touched: those of its usable pages and of
-    the rows it added.
-    """
-    decoded = ap.decode(batch.join(F.broadcast(runs), "run_id", "left_semi"))
-    usable = decoded.where("usable")
-    write_batch_partition(
-        usable.select("page_id", "series", "request_offset", "fetched_at"),
-        _index_path(sink),
-        batch_id,
-    )
-    write_batch_partition(
-        decoded.where(~F.col("usable")).select(
-            "page_id",
-            "run_id",
-            "series",
-            "request_offset",
-            "http_status",
-            ap.quarantine_reason().alias("reason"),
-        ),
-        f"{sink}/quarantined_pages",
-        batch_id,
+    """Stage one micro-batch of landed pages; return the series it touched."""
+    month_pages = batch.join(F.broadcast(runs), "run_id", "left_semi")
+    staged = ap.stage_pages(month_pages, f"{_staged_path(sink)}/batch_id={batch_id}")
+    return (
+        staged.select("series")
+        .unionByName(staged.select(F.col("entry_series").alias("series")))
+        .where(F.col("series").isNotNull())
+        .distinct()
     )
-    winners = stored_winners(spark, sink).select("page_id")
-    current = usable.join(winners, "page_id", "left_semi")
-    write_batch_partition(ap.quarantined_entries(current), f"{sink}/quarantined_results", batch_id)
-    rows = ap.flatten_pages(current, keep=("page_id",))
-    write_batch_partition(rows, _rows_path(sink), batch_id)
-    return usable.select("series").unionByName(rows.select("series")).distinct()
+
+
+def read_staged(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(_staged_path(sink))
 
 
 def read_flat_results(spark: SparkSession, sink: str) -> DataFrame:
-    """The current flat results: entries of each offset's winning page."""
-    rows = spark.read.parquet(_rows_path(sink))
-    winners = stored_winners(spark, sink).select("page_id")
-    return rows.join(winners, "page_id", "left_semi").select(*FLAT_NAMES)
+    """The current flat results: entries of each offset's winning response."""
+    return ap.flatten(ap.taken_entries(read_staged(spark, sink)))
+
+
+def read_quarantined_pages(spark: SparkSession, sink: str) -> DataFrame:
+    return ap.unusable_pages(read_staged(spark, sink))
+
+
+def read_quarantined_results(spark: SparkSession, sink: str) -> DataFrame:
+    return ap.quarantined_entries(ap.taken_entries(read_staged(spark, sink)))
 
 
 def _runs(spark: SparkSession, root: str, run_month: str) -> DataFrame:

@@ -52,3 +52,14 @@ def test_fact_joins_back_to_every_attribute(spark, odd):
     expect = results.select("series", "round", "position", "driver_id", "driver_number",
                             "circuit_name", "constructor_name", "status")
     assert joined.exceptAll(expect).count() == 0 and expect.exceptAll(joined).count() == 0
+
+
+def test_distributed_numbering_matches_single_task(spark, sf001):
+    from paddock.operators.numbering import dense_number
+    rows = star.month_values(spark, sf001, "2026-12", star.DRIVER_SOURCE)
+    small = star.build_dim_driver(rows).orderBy("driver_key").collect()
+    distinct = rows.withColumn("driver_name", star.driver_name()).select(*star.DRIVER_ATTRS).distinct()
+    order = [F.asc_nulls_first(c) for c in star.DRIVER_ATTRS]
+    big = dense_number(distinct, order, "driver_key", partitions=7, single_task_rows=0)
+    got = big.select("driver_key", *star.DRIVER_ATTRS).orderBy("driver_key").collect()
+    assert [tuple(r) for r in got] == [tuple(r)[:-1] for r in small]
