@@ -35,6 +35,7 @@ def dense_number(
     name: str,
     partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering the rows 1..N in ``order``.
 
@@ -42,12 +43,13 @@ def dense_number(
     ordered on all their columns), which makes the keys independent of input
     order and partitioning.
 
-    The rows are counted first. A table of at most ``single_task_rows`` rows
-    is numbered by ``row_number`` over one ordered window; its size bound was
-    just checked, and the result is deterministic, so nothing needs to be
-    materialized. Larger tables take the distributed path below.
+    The rows are counted first (or ``rows`` gives a count already made). A
+    table of at most ``single_task_rows`` rows is numbered by ``row_number``
+    over one ordered window; its size bound was just checked, and the result
+    is deterministic, so nothing needs to be materialized. Larger tables take
+    the distributed path below.
     """
-    if df.count() <= single_task_rows:
+    if (df.count() if rows is None else rows) <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return dense_number_distributed(df, order, name, partitions)
 
@@ -95,6 +97,9 @@ def dense_number_by_levels(
 ) -> DataFrame:
     """Add ``name`` numbering rows 1..N in order of ``outer``, ``middle``, ``inner``.
 
+    Together these columns must identify a row (they do for result entries),
+    which also makes the numbering deterministic.
+
     Made for result rows ordered by (season, round) → series → position, where
     the outer level is bounded by the calendar. Counts per middle group get
     running offsets: first across the outer groups (a table of a few thousand
@@ -104,7 +109,12 @@ def dense_number_by_levels(
     Nothing here depends on partitioning, so a recomputed task gives the same keys.
     """
     group = [*outer, *middle]
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    # The order columns identify a row, so counting their distinct tuples
+    # counts rows; written this way Spark can drop a deduplication that
+    # ``df`` may carry, and the counting branch reads only these columns.
+    sizes = (
+        df.select(*group, *inner).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    )
     outer_sizes = sizes.groupBy(*outer).agg(F.sum("_size").alias("_outer_size"))
     before_outer = Window.orderBy(*outer).rowsBetween(Window.unboundedPreceding, -1)
     outer_start = outer_sizes.select(

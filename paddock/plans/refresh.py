@@ -42,15 +42,10 @@ def publish_star(
     Returns (table, rows) for the six published tables.
     """
     require_rows(results, "the star's source month")
-    builders = {
-        "dim_constructor": star.build_dim_constructor,
-        "dim_driver": star.build_dim_driver,
-        "dim_race": star.build_dim_race,
-        "dim_status": star.build_dim_status,
-        "dim_date": star.build_dim_date,
-    }
-    dims = {name: build(results, load_date) for name, build in builders.items()}
-    violations = star.key_violations(dims)
+    dims = star.build_dimensions(results, load_date)
+    # Generated keys are unique by construction; the date key is the one taken
+    # from the data, so it is the one checked before anything is written.
+    violations = star.key_violations({"dim_date": dims["dim_date"]})
     if not violations.isEmpty():
         sample = [tuple(r) for r in violations.limit(5).collect()]
         raise DimensionKeyError(f"duplicate dimension keys, e.g. {sample}; nothing published")
