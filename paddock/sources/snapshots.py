@@ -60,9 +60,10 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write ``df`` as CSV files with a header in ``encoding``, replacing
+    earlier output. Reading back must name the same encoding."""
+    df.write.mode("overwrite").options(**{**CSV_OPTIONS, "encoding": encoding}).csv(path)
 
 
 # On read, an unquoted empty field must become null while a quoted empty
@@ -72,9 +73,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 _READ_NULL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, ddl: str, encoding: str = "UTF-8") -> DataFrame:
     """Read CSV files written by :func:`write_csv` with declared column types."""
-    return spark.read.schema(ddl).options(**{**CSV_OPTIONS, "nullValue": _READ_NULL}).csv(path)
+    opts = {**CSV_OPTIONS, "nullValue": _READ_NULL, "encoding": encoding}
+    return spark.read.schema(ddl).options(**opts).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

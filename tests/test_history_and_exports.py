@@ -64,10 +64,11 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
          1, 50, "Finished", None, None, None, None, None, None, None),
     ]
     df = spark.createDataFrame(rows, exports.SNAPSHOT_DDL)
-    path = str(tmp_path / "csv")
-    exports.write_csv(df, path)
-    back = exports.read_csv(spark, path, exports.SNAPSHOT_DDL)
-    assert back.collect() == df.collect()
+    for encoding in ("UTF-8", "ISO-8859-1"):
+        path = str(tmp_path / f"csv-{encoding}")
+        exports.write_csv(df, path, encoding)
+        back = exports.read_csv(spark, path, exports.SNAPSHOT_DDL, encoding)
+        assert back.collect() == df.collect()
 
 
 def _python_repair(v):

@@ -51,3 +51,19 @@ def test_published_fact_uses_published_keys(spark, odd, tmp_path):
                      ("dim_constructor", "constructor_key"), ("dim_status", "status_key")):
         orphans = fact.join(read_published(spark, target, dim), key, "left_anti").count()
         assert orphans == 0, dim
+
+
+def test_date_in_two_seasons_fails_and_keeps_published_star(spark, odd, tmp_path):
+    target = str(tmp_path / "star")
+    refresh.refresh_warehouse(spark, odd, target=target)
+    before = published_version(spark, target)
+    # Made-up month: the same race day appears in two seasons.
+    rows = spark.read.parquet(f"{odd}/result_snapshots.parquet").where("snapshot_month = '2026-12'").limit(2)
+    clash = rows.limit(1).unionByName(
+        rows.limit(1).withColumn("season", rows["season"] + 1).withColumn("round", rows["round"] + 100)
+    )
+    bad_root = tmp_path / "bad"
+    clash.write.parquet(str(bad_root / "result_snapshots.parquet"))
+    with pytest.raises(refresh.DimensionKeyError):
+        refresh.refresh_warehouse(spark, str(bad_root), target=target)
+    assert published_version(spark, target) == before

@@ -1,0 +1,48 @@
+"""The standing questions asked of the published star give the same answers
+as the questions over flat rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same
+from paddock.plans import analyses, refresh, star_sql
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    target = str(tmp_path_factory.mktemp("star"))
+    refresh.refresh_warehouse(spark, root, target=target)
+    star_sql.register_star_views(spark, target)
+    return root, target
+
+
+ORDERED = {"driver_wins", "driver_poles", "races_per_venue", "constructor_podiums",
+           "drivers_by_nationality", "constructors_by_nationality", "constructor_directory"}
+
+
+@pytest.mark.parametrize("question", sorted(star_sql.STAR_SQL))
+def test_star_answer_equals_flat_answer(spark, published, question):
+    root, _ = published
+    flat = getattr(analyses, question)(spark, root).toPandas()
+    assert_same(star_sql.ask(spark, question), flat, ordered=question in ORDERED)
+
+
+def test_parameters_are_bound(spark, published):
+    root, _ = published
+    got = star_sql.ask(spark, "constructor_podiums", constructor_ids=["vulcan", "rasellu"],
+                       first_year=1990, last_year=2010)
+    flat = analyses.constructor_podiums(spark, root, constructor_ids=["vulcan", "rasellu"],
+                                        first_year=1990, last_year=2010)
+    assert_same(got, flat.toPandas(), ordered=True)
+
+
+def test_catalog_tables_are_replaced(spark, published, tmp_path):
+    _, target = published
+    names = star_sql.save_star_tables(spark, target, str(tmp_path / "tables"))
+    again = star_sql.save_star_tables(spark, target, str(tmp_path / "tables"))
+    assert names == again
+    assert spark.table("fact_result").count() == spark.read.parquet(str(tmp_path / "tables" / "fact_result")).count()
