@@ -281,15 +281,26 @@ FROM result_snapshots GROUP BY ALL
 """
 
 
+SNAPSHOT_KEY = ["snapshot_month", *ENTRY_KEY]
+
+
 def repeated_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated lines in the snapshots (such as a page landed twice),
-    with their number of copies."""
-    rows = snapshot_rows(spark, root)
-    return (
-        rows.groupBy(*SNAPSHOT_NAMES)
+    with their number of copies.
+
+    Lines that agree on month and entry key are exact copies, so copies are
+    counted on those five columns alone; full rows are fetched only for the
+    repeated keys, a small set that adaptive execution broadcasts when its
+    measured size allows.
+    """
+    keys = snapshot_rows(spark, root, None, SNAPSHOT_KEY)
+    repeated = (
+        keys.groupBy(*SNAPSHOT_KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+    rows = snapshot_rows(spark, root).join(repeated, SNAPSHOT_KEY, "left_semi").distinct()
+    return rows.join(repeated, SNAPSHOT_KEY).select(*SNAPSHOT_NAMES, "copies")
 
 
 REPEATED_SNAPSHOT_ROWS_SQL = f"""
@@ -308,20 +319,31 @@ GARBLE_CHECKED = [
 RULES = ["missing_required", "repeated_row", "garbled_text"]
 
 
-def quality_report(rows: DataFrame) -> DataFrame:
+def quality_report(rows: DataFrame, line_key: list[str] | None = SNAPSHOT_KEY) -> DataFrame:
     """Rule violations per month of snapshot rows, zero counts included.
 
-    One grouping by the whole row yields distinct rows with their copy counts;
-    a second, tiny grouping per month sums the three rules.
+    The two row-level rules are evaluated before any shuffle. In the snapshot
+    tables copies of a line agree on month and entry key, so distinct lines
+    are counted by grouping on those five columns and only they and two flags
+    are shuffled; for rows without that guarantee pass ``line_key=None`` to
+    compare whole lines.
     """
+    key = list(rows.columns) if line_key is None else line_key
     missing = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in REQUIRED_NAMES])
-    per_row = rows.groupBy(*SNAPSHOT_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
-    per_month = per_row.groupBy("snapshot_month").agg(
-        F.sum(F.when(missing, F.col("_copies")).otherwise(0)).alias("missing_required"),
+    flagged = rows.select(
+        *key,
+        F.coalesce(missing, F.lit(False)).alias("_missing"),
+        looks_garbled(*GARBLE_CHECKED).alias("_garbled"),
+    )
+    per_line = flagged.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("_missing").alias("_missing"),
+        F.max("_garbled").alias("_garbled"),
+    )
+    per_month = per_line.groupBy("snapshot_month").agg(
+        F.sum(F.when(F.col("_missing"), F.col("_copies")).otherwise(0)).alias("missing_required"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row"),
-        F.sum(F.when(looks_garbled(*GARBLE_CHECKED), F.col("_copies")).otherwise(0)).alias(
-            "garbled_text"
-        ),
+        F.sum(F.when(F.col("_garbled"), F.col("_copies")).otherwise(0)).alias("garbled_text"),
     )
     stacked = F.expr(
         "stack(3, 'missing_required', missing_required, 'repeated_row', repeated_row, "

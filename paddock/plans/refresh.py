@@ -129,7 +129,7 @@ def monthly_refresh(
     write_month(ap.flatten(taken), store, run_month)
     filed = read_month(spark, store, run_month)
     (
-        quality_report(filed)
+        quality_report(filed, line_key=None)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_month")

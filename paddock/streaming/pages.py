@@ -33,16 +33,14 @@ def _standings_path(sink: str) -> str:
 
 def ingest_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, sink: str
-) -> DataFrame:
-    """Stage one micro-batch of landed pages; return the series it touched."""
+) -> list[str]:
+    """Stage one micro-batch of landed pages (partitioned by the page's
+    series); return the series it touched, a short list of names."""
     month_pages = batch.join(F.broadcast(runs), "run_id", "left_semi")
-    staged = ap.stage_pages(month_pages, f"{_staged_path(sink)}/batch_id={batch_id}")
-    return (
-        staged.select("series")
-        .unionByName(staged.select(F.col("entry_series").alias("series")))
-        .where(F.col("series").isNotNull())
-        .distinct()
+    staged = ap.stage_pages(
+        month_pages, f"{_staged_path(sink)}/batch_id={batch_id}", partition_by=("series",)
     )
+    return [row.series for row in staged.select("series").distinct().collect()]
 
 
 def read_staged(spark: SparkSession, sink: str) -> DataFrame:
@@ -95,12 +93,16 @@ def start_ingest_stream(
     )
 
 
-def update_standings(spark: SparkSession, sink: str, touched_series: DataFrame) -> None:
+def update_standings(spark: SparkSession, sink: str, touched_series: list[str]) -> None:
     """Recompute the standings of the touched series from the current results.
 
-    Repeated entries count once, as in the batch standings.
+    The staged rows are partitioned by series, so only the touched series'
+    folders are read. Repeated entries count once, as in the batch standings.
     """
-    current = read_flat_results(spark, sink).join(touched_series, "series", "left_semi")
+    if not touched_series:
+        return
+    staged = read_staged(spark, sink).where(F.col("series").isin(touched_series))
+    current = ap.flatten(ap.taken_entries(staged))
     table = standings_table(current.distinct(), "driver_id")
     (
         table.write.mode("overwrite")
