@@ -325,3 +325,52 @@ SELECT constructor_id, constructor_name, min(season) AS first_season,
 FROM r GROUP BY ALL
 """
 
+
+
+# Finishing statuses that record a failure of the car itself (as opposed to
+# accidents, collisions, disqualifications or withdrawals).
+MECHANICAL_STATUSES = [
+    "Engine",
+    "Gearbox",
+    "Transmission",
+    "Clutch",
+    "Hydraulics",
+    "Electrical",
+    "Brakes",
+    "Suspension",
+    "Driveshaft",
+    "Wheel",
+    "Oil leak",
+    "Overheating",
+    "Fuel system",
+    "Fuel pressure",
+    "Power Unit",
+]
+
+
+def constructor_reliability(
+    spark: SparkSession, root: str, month: str = DEFAULT_MONTH
+) -> DataFrame:
+    """Per team and series season: entries, retirements, and the share of
+    entries that ended in a mechanical failure."""
+    r = month_results(spark, root, month, ["constructor_id", "position_text", "status"])
+    mechanical = (F.col("position_text") == "R") & F.col("status").isin(MECHANICAL_STATUSES)
+    return (
+        r.groupBy("series", "season", "constructor_id")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            count_where(F.col("position_text") == "R").alias("retirements"),
+            count_where(mechanical).alias("mechanical_failures"),
+        )
+        .withColumn("mechanical_rate", F.col("mechanical_failures") / F.col("entries"))
+    )
+
+
+CONSTRUCTOR_RELIABILITY_SQL = f"""
+{_R}
+SELECT series, season, constructor_id, count(*) AS entries,
+       count(*) FILTER (WHERE position_text = 'R') AS retirements,
+       count(*) FILTER (WHERE position_text = 'R' AND status IN ({", ".join(f"'{s}'" for s in MECHANICAL_STATUSES)})) AS mechanical_failures,
+       (count(*) FILTER (WHERE position_text = 'R' AND status IN ({", ".join(f"'{s}'" for s in MECHANICAL_STATUSES)}))) / count(*) AS mechanical_rate
+FROM r GROUP BY ALL
+"""

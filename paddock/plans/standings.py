@@ -263,3 +263,35 @@ SELECT season, driver_nationality, sum(points) AS points,
        count(*) FILTER (WHERE position = 1) AS wins, count(DISTINCT driver_id) AS drivers
 FROM r GROUP BY ALL
 """
+
+
+def points_per_entry_by_era(
+    spark: SparkSession, root: str, month: str = DEFAULT_MONTH
+) -> DataFrame:
+    """Entries, points, points per entry and share of the decade's points per
+    decade and driver nationality, to compare eras scored under different
+    points systems."""
+    r = month_results(spark, root, month, ["driver_nationality", "points"])
+    per_group = r.groupBy(decade().alias("decade"), "driver_nationality").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("points").alias("points")
+    )
+    per_decade = Window.partitionBy("decade")
+    return per_group.select(
+        "decade",
+        "driver_nationality",
+        "entries",
+        "points",
+        (F.col("points") / F.col("entries")).alias("points_per_entry"),
+        (F.col("points") / F.sum("points").over(per_decade)).alias("share_of_points"),
+    )
+
+
+POINTS_PER_ENTRY_BY_ERA_SQL = f"""
+{_R},
+g AS (SELECT CAST(season - season % 10 AS INT) AS decade, driver_nationality,
+             count(*) AS entries, sum(points) AS points
+      FROM r GROUP BY ALL)
+SELECT decade, driver_nationality, entries, points, points / entries AS points_per_entry,
+       points / sum(points) OVER (PARTITION BY decade) AS share_of_points
+FROM g
+"""

@@ -17,6 +17,8 @@ CASES = [
     (s.win_streaks, s.WIN_STREAKS_SQL),
     (s.top_winners_per_decade, s.TOP_WINNERS_PER_DECADE_SQL),
     (s.nationality_points_by_season, s.NATIONALITY_POINTS_BY_SEASON_SQL),
+    (s.points_per_entry_by_era, s.POINTS_PER_ENTRY_BY_ERA_SQL),
+    (r.constructor_reliability, r.CONSTRUCTOR_RELIABILITY_SQL),
     (r.circuit_lap_records, r.CIRCUIT_LAP_RECORDS_SQL),
     (r.circuit_usage, r.CIRCUIT_USAGE_SQL),
     (r.circuit_winners, r.CIRCUIT_WINNERS_SQL),
