@@ -2,7 +2,7 @@
 nationalities.
 
 Each question reads one snapshot month with exact repeated lines counted once.
-Answers group by the driver's display name, as the published reports do, so
+Answers group by the driver's display name, as the reports built on them do, so
 different drivers who share a name are merged (``namesake_drivers`` lists
 them). Every ``*_SQL`` constant states the same question for DuckDB over the
 raw tables with default parameters; the tests compare the two.
@@ -199,7 +199,7 @@ def season_points_by_date_substring(
     """Total points per display name over races whose eight-digit date key
     contains ``text`` anywhere.
 
-    This is how the original reports picked a season; note that '2021' also
+    Some reports pick a season this way; note that '2021' also
     matches 10 to 19 February of years ending in 2. ``season_points`` selects
     by the season itself.
     """

@@ -66,7 +66,7 @@ def test_distributed_numbering_matches_single_task(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_original_lookups_match_their_sql(spark, compare, request, folder):
+def test_narrow_lookups_match_their_sql(spark, compare, request, folder):
     root = request.getfixturevalue(folder)
-    compare(star.fact_result(spark, root, lookups="original"), root,
-            star.FACT_RESULT_ORIGINAL_LOOKUPS_SQL)
+    compare(star.fact_result(spark, root, lookups="narrow"), root,
+            star.FACT_RESULT_NARROW_LOOKUPS_SQL)
