@@ -168,11 +168,17 @@ def changed_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFr
     ).select(*FLAT_NAMES, "loaded_month")
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows hashed by the store's partition columns, so each (series, season)
+    folder gets its rows from one task and holds one file instead of one per
+    task. A folder is one season of one series, so no task gets a hot key."""
+    return rows.repartition(*STORE_PARTITIONS)
+
+
 def create_results_store(rows: DataFrame, store: str, month: str) -> None:
     """Start a results store from one month's deduplicated rows."""
     (
-        rows.select(*FLAT_NAMES)
-        .withColumn("loaded_month", F.lit(month))
+        _clustered(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month)))
         .write.mode("errorifexists")
         .partitionBy(*STORE_PARTITIONS)
         .parquet(store)
@@ -184,7 +190,8 @@ def read_results_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month: str) -> int:
-    """Merge a newer month into the stored results table; return rows written.
+    """Merge a newer month into the stored results table; return the number
+    of entries inserted or replaced.
 
     The store is partitioned by series and season. Only (series, season)
     partitions holding a new or changed entry are rewritten, through dynamic
@@ -200,14 +207,14 @@ def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month
     kept = current.join(touched, STORE_PARTITIONS, "left_semi").join(
         changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"
     )
-    rewritten = reliable_checkpoint(kept.unionByName(changed))
+    rewritten = reliable_checkpoint(_clustered(kept.unionByName(changed)))
     (
         rewritten.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STORE_PARTITIONS)
         .parquet(store)
     )
-    return rewritten.count()
+    return changed.count()
 
 
 def merge_month_into_results(
