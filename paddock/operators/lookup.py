@@ -8,7 +8,6 @@ broadcast when its files are under ``spark.sql.autoBroadcastJoinThreshold``,
 and one computed in the same plan is measured at run time by adaptive query
 execution, which turns the sort-merge join into a broadcast join only when
 the measured size is under the threshold. Past it, the sort-merge join stays.
-``broadcast_if_small`` is the explicit form for callers that want a hint.
 """
 
 from __future__ import annotations
@@ -19,18 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows are narrow (well under 200 bytes), so two million rows keep a
-# broadcast table far below executor memory.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    Meant for stored or checkpointed tables, whose count is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def lookup_key(
     rows: DataFrame,

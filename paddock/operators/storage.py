@@ -55,34 +55,24 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 MARKERS = "_published"
 
 
-def publish_tables(
-    spark: SparkSession, target: str, tables: list[tuple[str, DataFrame]], label: str
-) -> str:
-    """Write tables as a new version under ``target``, then mark it published.
-
-    Tables are written in the given order into ``<target>/<version>/<name>``.
-    Only after every write succeeded is one marker row appended to
-    ``<target>/_published``; readers follow the newest marker, so a failure at
-    any point leaves the previously published version in place.
-    """
-    version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
-    for name, df in tables:
-        df.write.mode("errorifexists").parquet(f"{target}/{version}/{name}")
-    mark_published(spark, target, version, label)
-    return version
-
-
 def write_version_table(df: DataFrame, target: str, version: str, name: str) -> str:
+    """Write one table of a not yet published version; returns its folder."""
     path = f"{target}/{version}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def new_version() -> str:
+    """A new version name: creation time, then a random suffix."""
     return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def mark_published(spark: SparkSession, target: str, version: str, label: str) -> None:
+    """Append the marker that makes ``version`` the one readers follow.
+
+    The marker is a single small file written after every table of the
+    version, so publishing is one append that either lands or does not.
+    """
     marker = spark.createDataFrame(
         [(version, label, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "version string, label string, published_at timestamp_ntz",
@@ -103,6 +93,7 @@ def published_version(spark: SparkSession, target: str) -> str | None:
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One table of the newest published version under ``target``."""
     version = published_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"nothing published under {target}")

@@ -137,25 +137,6 @@ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.series = rb.series AND a.season = rb.s
 STORE_PARTITIONS = ["series", "season"]
 
 
-def merge_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFrame:
-    """Upsert ``updates`` (flat rows) into ``target`` (flat rows plus loaded_month).
-
-    New keys are inserted and keys whose row differs in any column are
-    replaced, both stamped with ``month``; identical keys keep their stamp and
-    keys absent from the updates stay. Full outer join on the entry key.
-    """
-    t = target.select(*ENTRY_KEY, F.struct(*COMPARED, "loaded_month").alias("t"))
-    u = updates.select(*ENTRY_KEY, F.struct(*COMPARED).alias("u"))
-    j = t.join(u, ENTRY_KEY, "full_outer")
-    same = F.struct(*[F.col(f"t.{c}") for c in COMPARED]).eqNullSafe(F.col("u"))
-    take_update = F.col("u").isNotNull() & (F.col("t").isNull() | ~same)
-    picked = [
-        F.when(take_update, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in COMPARED
-    ]
-    stamp = F.when(take_update, F.lit(month)).otherwise(F.col("t.loaded_month")).alias("loaded_month")
-    return j.select(*ENTRY_KEY, *picked, stamp).select(*FLAT_NAMES, "loaded_month")
-
-
 def changed_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFrame:
     """Only the rows an upsert would insert or replace, stamped with ``month``."""
     t = target.select(*ENTRY_KEY, F.struct(*COMPARED).alias("t"))

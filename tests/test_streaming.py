@@ -7,16 +7,18 @@ import json
 
 import pytest
 
+from paddock.plans import extract
 from paddock.streaming import health, pages
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_ingest_matches_sql(spark, compare, request, folder, tmp_path):
     root = request.getfixturevalue(folder)
-    out = pages.stream_ingest_pages(
-        spark, root, sink=str(tmp_path / "sink"), checkpoint=str(tmp_path / "ck")
-    )
+    sink = str(tmp_path / "sink")
+    out = pages.stream_ingest_pages(spark, root, sink=sink, checkpoint=str(tmp_path / "ck"))
     compare(out, root, pages.STREAM_INGEST_PAGES_SQL)
+    compare(pages.read_quarantined_pages(spark, sink), root, extract.QUARANTINED_PAGES_SQL)
+    compare(pages.read_quarantined_results(spark, sink), root, extract.QUARANTINED_RESULTS_SQL)
 
 
 def test_stream_standings_matches_sql(spark, compare, odd, tmp_path):
