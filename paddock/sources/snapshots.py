@@ -20,18 +20,25 @@ SNAPSHOT_DDL = ", ".join(["snapshot_month string", *[f"`{n}` {t}" for n, t in FL
 def write_month(rows: DataFrame, store: str, month: str) -> None:
     """File ``rows`` (flat columns) as month ``month`` of the store.
 
-    An empty input is an error and writes nothing, so a failed extract can
-    never blank out a month.
+    Dynamic partition overwrite replaces only partitions that receive rows, so
+    an empty input replaces nothing: the month is written first and then
+    checked (reading only its partition), which evaluates the input once. An
+    empty month is an error, and a failed extract can never blank out a month.
     """
     stamped = rows.withColumn("snapshot_month", F.lit(month)).select(*SNAPSHOT_NAMES)
-    if stamped.isEmpty():
-        raise ValueError(f"month {month} has no rows; nothing written")
     (
         stamped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_month")
         .parquet(store)
     )
+    written = (
+        rows.sparkSession.read.schema(SNAPSHOT_DDL)
+        .parquet(store)
+        .where(F.col("snapshot_month") == F.lit(month))
+    )
+    if written.isEmpty():
+        raise ValueError(f"month {month} has no rows; nothing written")
 
 
 def read_month(spark: SparkSession, store: str, month: str) -> DataFrame:

@@ -55,6 +55,11 @@ def test_write_month_keeps_other_months(spark, odd, tmp_path):
     assert spark.read.parquet(store).count() == n11 + n12
 
 
+def test_empty_month_into_a_new_store_fails(spark, odd, tmp_path):
+    with pytest.raises(ValueError):
+        exports.write_month_snapshot(spark, odd, "1999-01", str(tmp_path / "fresh"))
+
+
 def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     # Made-up rows for the test: accents, commas, quotes, an empty string and nulls.
     rows = [
