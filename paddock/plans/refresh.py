@@ -20,8 +20,7 @@ from paddock.operators.storage import (
     scratch_path,
     write_version_table,
 )
-from paddock.plans import star
-from paddock.plans import extract
+from paddock.plans import extract, star
 from paddock.plans.history import quality_report
 from paddock.sources import api_pages as ap
 from paddock.sources.snapshots import read_month, write_month
