@@ -10,6 +10,8 @@ runs over equal inputs publish identical tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from paddock.plans import extract, star
 from paddock.plans.history import quality_report
 from paddock.sources import api_pages as ap
 from paddock.sources.snapshots import read_month, write_month
-from paddock.sources.tables import dedupe_entries, month_results, require_rows
+from paddock.sources.tables import dedupe_entries, month_results, require_rows, snapshot_rows
 
 DIMENSIONS = ["dim_constructor", "dim_driver", "dim_race", "dim_status", "dim_date"]
 
@@ -38,9 +40,9 @@ def publish_star(
 ) -> list[tuple[str, int]]:
     """Build the star from deduplicated result rows and publish it under ``target``.
 
-    Returns (table, rows) for the six published tables.
+    Returns (table, rows) for the six published tables. The caller has
+    checked that the month has rows.
     """
-    require_rows(results, "the star's source month")
     dims = star.build_dimensions(results, load_date)
     # Generated keys are unique by construction; the date key is the one taken
     # from the data, so it is the one checked before anything is written.
@@ -66,8 +68,17 @@ def publish_star(
         write_version_table(fact, target, version, "fact_result")
     )
     mark_published(spark, target, version, f"load_date={load_date}")
-    # Counting stored Parquet reads only file footers.
-    return [(name, stored[name].count()) for name in star.STAR_TABLES]
+    return table_sizes(stored)
+
+
+def table_sizes(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Row counts of stored tables in one job (Parquet counts read footers)."""
+    counts = reduce(
+        DataFrame.unionByName,
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()],
+    )
+    got = {row.t: row.n for row in counts.collect()}
+    return [(name, got[name]) for name in tables]
 
 
 def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -87,6 +98,7 @@ def refresh_warehouse(
     ``target`` a fresh folder under the checkpoint root is used.
     """
     target = target or scratch_path(spark, "star")
+    require_rows(snapshot_rows(spark, root, month, ["series"]), f"snapshot month {month}")
     results = month_results(spark, root, month, star.FACT_SOURCE)
     return _counts_frame(spark, publish_star(spark, results, target, load_date))
 
