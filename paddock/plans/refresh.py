@@ -126,7 +126,7 @@ def monthly_refresh(
     taken = ap.taken_entries(staged)
     quarantine = f"{store}/_quarantine"
     for name, rows in (
-        ("pages", ap.unusable_pages(staged)),
+        ("pages", ap.unusable_pages(ap.page_heads(staged))),
         ("results", ap.quarantined_entries(taken)),
     ):
         (

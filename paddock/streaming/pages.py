@@ -54,7 +54,7 @@ def read_flat_results(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_quarantined_pages(spark: SparkSession, sink: str) -> DataFrame:
-    return ap.unusable_pages(read_staged(spark, sink))
+    return ap.unusable_pages(ap.page_heads(read_staged(spark, sink)))
 
 
 def read_quarantined_results(spark: SparkSession, sink: str) -> DataFrame:

@@ -41,6 +41,12 @@ def test_pages_are_decoded_once_after_spreading(spark, sf001):
     assert decode_at > shuffle_at
 
 
+def test_page_summaries_decode_once_after_spreading(spark, sf001):
+    plan = plan_of(ap.page_summaries(ap.pages_of_month(spark, sf001, "2027-01")))
+    assert plan.count("from_json(") == 1
+    assert plan.index("from_json(") > plan.index("RoundRobinPartitioning")
+
+
 def test_fact_rows_are_numbered_per_race_not_in_one_partition(spark, sf001):
     plan = plan_of(star.fact_result(spark, sf001))
     assert "hashpartitioning(season" in plan
