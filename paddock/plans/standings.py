@@ -7,6 +7,7 @@ come in halves.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,18 +81,44 @@ SELECT series, season, driver_id, points, wins FROM k WHERE rk = 1
 """
 
 
+GAP_SCHEMA = (
+    "series string, season int, round int, driver_id string, "
+    "cum_points double, leader_points double, gap double"
+)
+
+
+def _season_gaps(season: pd.DataFrame) -> pd.DataFrame:
+    """Running totals and leader of one series season, round by round; a
+    driver who skips a round keeps their total."""
+    totals: dict[str, float] = {}
+    out = []
+    for rnd, rows in season.sort_values("round").groupby("round", sort=True):
+        for driver, pts in zip(rows["driver_id"], rows["round_points"]):
+            totals[driver] = totals.get(driver, 0.0) + float(pts)
+        leader = max(totals.values())
+        for driver in rows["driver_id"]:
+            out.append((rows["series"].iloc[0], int(rows["season"].iloc[0]), int(rnd), driver,
+                        totals[driver], leader, leader - totals[driver]))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in GAP_SCHEMA.split(", ")])
+
+
 def running_gaps(results: DataFrame) -> DataFrame:
     """Each driver's running points after every round they raced, and the gap
     to the running leader.
 
-    A driver who skips a round keeps their total, and totals never fall because
-    points are never negative; so the leader's total after round r is the
-    largest running total of any row up to r, a running maximum over the
-    season (a RANGE frame, so all rows of round r are included).
+    A driver who skips a round keeps their total. While no round brings a
+    driver negative points, totals never fall, so the leader's total after
+    round r is the largest running total of any row up to r: a running
+    maximum over the season (a RANGE frame, so all rows of round r count).
+    Seasons holding a negative round total (a penalty) are computed exactly
+    instead, one series season per group in ``applyInPandas``.
     """
     per_round = results.groupBy("series", "season", "round", "driver_id").agg(
         F.sum("points").alias("round_points")
     )
+    season_key = ["series", "season"]
+    penalised = per_round.where(F.col("round_points") < 0).select(*season_key).distinct()
+    plain = per_round.join(penalised, season_key, "left_anti")
     own = (
         Window.partitionBy("series", "season", "driver_id")
         .orderBy("round")
@@ -102,8 +129,8 @@ def running_gaps(results: DataFrame) -> DataFrame:
         .orderBy("round")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cum = per_round.withColumn("cum_points", F.sum("round_points").over(own))
-    return cum.select(
+    cum = plain.withColumn("cum_points", F.sum("round_points").over(own))
+    monotone = cum.select(
         "series",
         "season",
         "round",
@@ -111,6 +138,12 @@ def running_gaps(results: DataFrame) -> DataFrame:
         "cum_points",
         F.max("cum_points").over(season_so_far).alias("leader_points"),
     ).withColumn("gap", F.col("leader_points") - F.col("cum_points"))
+    exact = (
+        per_round.join(penalised, season_key, "left_semi")
+        .groupBy(*season_key)
+        .applyInPandas(_season_gaps, GAP_SCHEMA)
+    )
+    return monotone.unionByName(exact)
 
 
 def points_gap_to_leader(

@@ -65,7 +65,10 @@ def odd():
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        if os.path.exists(f"{root}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet/**/*.parquet')"
+                        if os.path.isdir(f"{root}/{t}.parquet")
+                        else f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con.execute(sql).df()
 
 

@@ -53,3 +53,18 @@ def test_race_classification_of_a_chosen_race(spark, odd):
     positions = [row["position"] for row in one]
     assert positions == sorted(positions)
     assert r.race_classification(spark, odd, series="none", season=1, round=1).count() == 0
+
+
+def test_gap_to_leader_with_penalties_matches_sql(spark, compare, odd, tmp_path):
+    # Made-up penalties: some entries lose points, so running totals can fall.
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{odd}/result_snapshots.parquet").where("snapshot_month = '2026-12'")
+    penalised = rows.withColumn(
+        "points",
+        F.when((F.col("position") == 3) & (F.col("round") % 3 == 0), F.lit(-30.0)).otherwise(F.col("points")),
+    )
+    root = str(tmp_path / "penalties")
+    penalised.write.parquet(f"{root}/result_snapshots.parquet")
+    assert penalised.where("points < 0").count() > 0
+    compare(s.points_gap_to_leader(spark, root), root, s.POINTS_GAP_TO_LEADER_SQL)
