@@ -67,3 +67,17 @@ def test_date_in_two_seasons_fails_and_keeps_published_star(spark, odd, tmp_path
     with pytest.raises(refresh.DimensionKeyError):
         refresh.refresh_warehouse(spark, str(bad_root), target=target)
     assert published_version(spark, target) == before
+
+
+def test_monthly_rerun_gives_the_same_tables(spark, sf001, tmp_path):
+    store, target = str(tmp_path / "store"), str(tmp_path / "star")
+    first = sorted(map(tuple, refresh.monthly_refresh(spark, sf001, store=store, target=target).collect()))
+    snapshot = spark.read.parquet(store).where("snapshot_month = '2027-01'")
+    before = sorted(map(tuple, snapshot.collect()), key=repr)
+    tables = _snapshot(spark, target)
+    again = sorted(map(tuple, refresh.monthly_refresh(spark, sf001, store=store, target=target).collect()))
+    assert again == first
+    assert sorted(map(tuple, spark.read.parquet(store).where("snapshot_month = '2027-01'").collect()), key=repr) == before
+    assert _snapshot(spark, target) == tables
+    quality = spark.read.parquet(f"{store}/_quality").where("snapshot_month = '2027-01'")
+    assert quality.count() == 3
