@@ -117,19 +117,25 @@ def running_gaps(results: DataFrame) -> DataFrame:
         F.sum("points").alias("round_points")
     )
     season_key = ["series", "season"]
-    penalised = per_round.where(F.col("round_points") < 0).select(*season_key).distinct()
-    plain = per_round.join(penalised, season_key, "left_anti")
+    # Flag seasons holding a penalty in the partitioning the leader window
+    # uses anyway (hash of series and season), so no extra pass is needed.
+    whole_season = Window.partitionBy(*season_key)
+    flagged = per_round.withColumn(
+        "_penalised", F.min("round_points").over(whole_season) < 0
+    )
     own = (
         Window.partitionBy("series", "season", "driver_id")
         .orderBy("round")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     season_so_far = (
-        Window.partitionBy("series", "season")
+        Window.partitionBy(*season_key)
         .orderBy("round")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cum = plain.withColumn("cum_points", F.sum("round_points").over(own))
+    cum = flagged.where(~F.col("_penalised")).withColumn(
+        "cum_points", F.sum("round_points").over(own)
+    )
     monotone = cum.select(
         "series",
         "season",
@@ -139,7 +145,8 @@ def running_gaps(results: DataFrame) -> DataFrame:
         F.max("cum_points").over(season_so_far).alias("leader_points"),
     ).withColumn("gap", F.col("leader_points") - F.col("cum_points"))
     exact = (
-        per_round.join(penalised, season_key, "left_semi")
+        flagged.where(F.col("_penalised"))
+        .drop("_penalised")
         .groupBy(*season_key)
         .applyInPandas(_season_gaps, GAP_SCHEMA)
     )
