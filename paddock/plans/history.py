@@ -35,15 +35,26 @@ def _differing(left: str, right: str) -> Column:
     )
 
 
-def diff_entries(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Entries added, removed or changed between two deduplicated months.
-
-    Both sides are packed into one struct per entry and full-outer joined on
-    the entry key: one shuffle of each month.
+def pair_entries(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each entry key with its row in ``older`` (``a``) and in ``newer`` (``b``),
+    null where a side lacks the key.
+
+    Both inputs may hold copies of a row (equal keys are exact copies), so
+    one aggregation over their union, keyed on the entry, replaces a
+    deduplication of each side followed by a join: the rows shuffle once,
+    and partial aggregation drops copies before the shuffle.
     """
-    a = older.select(*ENTRY_KEY, F.struct(*COMPARED).alias("a"))
-    b = newer.select(*ENTRY_KEY, F.struct(*COMPARED).alias("b"))
-    joined = a.join(b, ENTRY_KEY, "full_outer")
+    a = older.select(*ENTRY_KEY, F.struct(*COMPARED).alias("_row"), F.lit(0).alias("_side"))
+    b = newer.select(*ENTRY_KEY, F.struct(*COMPARED).alias("_row"), F.lit(1).alias("_side"))
+    return a.unionByName(b).groupBy(*ENTRY_KEY).agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_row"))).alias("a"),
+        F.max(F.when(F.col("_side") == 1, F.col("_row"))).alias("b"),
+    )
+
+
+def diff_entries(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Entries added, removed or changed between two months of rows."""
+    joined = pair_entries(older, newer)
     change = (
         F.when(F.col("a").isNull(), F.lit("added"))
         .when(F.col("b").isNull(), F.lit("removed"))
@@ -70,7 +81,8 @@ def snapshot_diff(
 ) -> DataFrame:
     """Entry-by-entry comparison of two monthly snapshots."""
     return diff_entries(
-        month_results(spark, root, month_a), month_results(spark, root, month_b)
+        snapshot_rows(spark, root, month_a, FLAT_NAMES),
+        snapshot_rows(spark, root, month_b, FLAT_NAMES),
     )
 
 
@@ -138,14 +150,17 @@ STORE_PARTITIONS = ["series", "season"]
 
 
 def changed_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFrame:
-    """Only the rows an upsert would insert or replace, stamped with ``month``."""
-    t = target.select(*ENTRY_KEY, F.struct(*COMPARED).alias("t"))
-    u = updates.select(*ENTRY_KEY, F.struct(*COMPARED).alias("u"))
-    j = u.join(t, ENTRY_KEY, "left")
-    # Struct <=> compares field by field with null equal to null.
-    new_or_changed = F.col("t").isNull() | ~F.col("t").eqNullSafe(F.col("u"))
-    return j.where(new_or_changed).select(
-        *ENTRY_KEY, *[F.col(f"u.{c}").alias(c) for c in COMPARED], F.lit(month).alias("loaded_month")
+    """Only the rows an upsert would insert or replace, stamped with ``month``.
+
+    ``updates`` may hold copies of a row; pairing both sides in one
+    aggregation drops them and compares in a single shuffle.
+    """
+    pairs = pair_entries(target, updates)
+    new_or_changed = F.col("b").isNotNull() & (
+        F.col("a").isNull() | ~F.col("a").eqNullSafe(F.col("b"))
+    )
+    return pairs.where(new_or_changed).select(
+        *ENTRY_KEY, *[F.col(f"b.{c}").alias(c) for c in COMPARED], F.lit(month).alias("loaded_month")
     ).select(*FLAT_NAMES, "loaded_month")
 
 
@@ -211,7 +226,7 @@ def merge_month_into_results(
     """
     store = store or scratch_path(spark, "results-store")
     create_results_store(month_results(spark, root, month_a), store, month_a)
-    upsert_into_store(spark, store, month_results(spark, root, month_b), month_b)
+    upsert_into_store(spark, store, snapshot_rows(spark, root, month_b, FLAT_NAMES), month_b)
     return read_results_store(spark, store)
 
 
