@@ -45,13 +45,12 @@ def test_repair_matches_python(spark, values):
 
 
 @SETTINGS
-@given(values=texts)
-def test_repair_undoes_garbling_once(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    once = df.select(repair_latin1_garbling(F.col("v")).alias("v"))
-    ascii_kept = [v for v in values if v is not None and v.isascii()]
-    got = [r[0] for r in once.collect()]
-    assert [g for g, v in zip(got, values) if v is not None and v.isascii()] == ascii_kept
+@given(values=st.lists(names, min_size=1, max_size=40))
+def test_repair_undoes_garbling_exactly(spark, values):
+    garbled_values = [v.encode("utf-8").decode("latin-1") for v in values]
+    df = spark.createDataFrame([(g,) for g in garbled_values], "v string")
+    got = [r[0] for r in df.select(repair_latin1_garbling(F.col("v"))).collect()]
+    assert got == values
 
 
 lap_texts = st.lists(
