@@ -119,20 +119,27 @@ def late_results(
 ) -> DataFrame:
     """Races first seen in month B although run before month A was taken.
 
-    B's races (one row per race after aggregation) anti-join A's distinct
-    races; both sides are per-race, far smaller than the entries.
+    Both months' race rows meet in one aggregation keyed on the race: whether
+    month A has it, month B's earliest date, and month B's entries (distinct
+    positions, since a position identifies an entry and repeats are copies).
     """
-    rb = month_results(spark, root, month_b, ["race_date"])
-    races_b = rb.groupBy(*RACE_KEY).agg(
-        F.min("race_date").alias("race_date"), F.count(F.lit(1)).alias("entries")
+    a = snapshot_rows(spark, root, month_a, RACE_KEY).select(
+        *RACE_KEY, F.lit(True).alias("_in_a"), F.lit(None).cast("date").alias("_date"),
+        F.lit(None).cast("int").alias("_position"),
     )
-    races_a = snapshot_rows(spark, root, month_a, RACE_KEY).distinct()
-    start_of_a = F.to_date(F.lit(f"{month_a}-01"))
-    return (
-        races_b.join(races_a, RACE_KEY, "left_anti")
-        .where(F.col("race_date") < start_of_a)
-        .select(*RACE_KEY, "race_date", "entries")
+    b = snapshot_rows(spark, root, month_b, [*RACE_KEY, "race_date", "position"]).select(
+        *RACE_KEY, F.lit(False).alias("_in_a"), F.col("race_date").alias("_date"),
+        F.col("position").alias("_position"),
     )
+    races = a.unionByName(b).groupBy(*RACE_KEY).agg(
+        F.max("_in_a").alias("_in_a"),
+        F.min("_date").alias("race_date"),
+        F.count_distinct("_position").alias("entries"),
+    )
+    start_of_a = F.to_date(F.lit(f"{month_a}-01"))
+    return races.where(
+        ~F.col("_in_a") & (F.col("entries") > 0) & (F.col("race_date") < start_of_a)
+    ).select(*RACE_KEY, "race_date", "entries")
 
 
 LATE_RESULTS_SQL = """
