@@ -64,3 +64,12 @@ def test_extract_jobs_read_pages_through_the_stage(spark, sf001, tmp_path):
     staged = extract.stage_month(spark, sf001, path=str(tmp_path / "staged"))
     plan = plan_of(ap.flatten(ap.taken_entries(staged)))
     assert "from_json(" not in plan and "body" not in plan.split("ReadSchema", 1)[1].split("\n")[0]
+
+
+def test_month_comparison_shuffles_once(spark, sf001):
+    from paddock.plans import history
+
+    plan = plan_of(history.snapshot_diff(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "hashpartitioning(series" in plan and "Join" not in tree
