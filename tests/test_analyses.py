@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import duck
 from paddock.plans import analyses as a
 
 CASES = [
@@ -28,6 +29,10 @@ def test_matches_sql(spark, compare, request, folder, fn, sql, ordered):
     compare(fn(spark, root), root, sql, ordered)
 
 
-def test_date_substring_differs_from_season(spark, sf001):
-    by_text = a.season_points_by_date_substring(spark, sf001, text="0101")
-    assert by_text.count() >= 0
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_date_text_matches_anywhere_not_only_at_the_start(spark, compare, request, folder):
+    root = request.getfixturevalue(folder)
+    sql = a.SEASON_POINTS_BY_DATE_SUBSTRING_SQL.replace("'%2021%'", "'%0101%'")
+    compare(a.season_points_by_date_substring(spark, root, text="0101"), root, sql)
+    prefix_only = a.SEASON_POINTS_BY_DATE_SUBSTRING_SQL.replace("'%2021%'", "'0101%'")
+    assert len(duck(root, sql)) > len(duck(root, prefix_only))
