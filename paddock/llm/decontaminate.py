@@ -25,6 +25,8 @@ from paddock.sources.tables import read_table
 
 #: Words in a window; an item with fewer words is one window.
 WINDOW = 13
+#: Bytes of text in a segment of the index, unless one text is longer.
+SEGMENT_BYTES = 2 << 20
 #: Bytes of item texts that are searched for at once.
 BLOCK_BYTES = 4 << 20
 
@@ -36,15 +38,14 @@ def build_index(docs: DataFrame, name: str = "positional-index") -> DataFrame:
     """Write the positional index of ``doc_id`` and ``text`` to the shared folder.
 
     Words are runs of letters and digits with A-Z lower-cased; null and empty
-    texts have none but stay in the index. Each row is a segment of about 4 MB
-    of text (or one longer text).
+    texts have none but stay in the index. Each row is a segment.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in pieces(batch.column("text")):
+            for piece in pieces(batch.column("text"), SEGMENT_BYTES):
                 words = find_words(piece, LETTERS_DIGITS, CODES_LOWER)
                 order = np.argsort(words.hash, kind="stable")
                 terms, heads = np.unique(words.hash[order], return_index=True)
