@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
@@ -35,6 +35,8 @@ FREQUENT = 0.001
 LEAST_PART = 16
 #: Documents that are expected to share a token that isn't frequent.
 BACKGROUND = 0.05
+#: Cost of comparing one token while verifying, in postings met.
+VERIFY = 1 / 16
 
 
 class Sets:
@@ -113,8 +115,8 @@ class Frequent:
         return np.where(self.tokens[at] == tokens, self.counts[at], BACKGROUND)
 
 
-def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the tokens to post, and by text how many a partner must share."""
+def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indices of the tokens to post and their places, and by text how many a partner must share."""
     cost = frequent.expected(sets.tokens)
     order = np.arange(len(cost))
     for t in np.unique(sets.text[cost != BACKGROUND]).tolist():
@@ -124,16 +126,17 @@ def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
     n, start = sets.sizes, sets.borders[:-1]
     required = _required(n)
     best, best_cost = np.zeros(len(n), np.int64), np.full(len(n), np.inf)
-    for part in (LEAST_PART, LEAST_PART // 2, LEAST_PART // 4, LEAST_PART // 8):
+    for part in (LEAST_PART, LEAST_PART // 2, LEAST_PART // 4):
         shared = np.minimum(n // part + 1, required)
         length = n - required + shared
-        # No more than the sum of the lists over l documents can share l tokens; each is verified in n steps.
-        total = length + n * (sums[start + length] - sums[start]) / np.maximum(shared, 1)
+        met = sums[start + length] - sums[start]
+        # At most met / shared documents can share that many of these tokens; each is then verified.
+        total = length + met * (1 + n * VERIFY / np.maximum(shared, 1))
         best = np.where(total < best_cost, shared, best)
         best_cost = np.minimum(total, best_cost)
-    length = n - required + best
     place = np.arange(len(order)) - start[sets.text]
-    return order[place < length[sets.text]], best
+    posted = place < (n - required + best)[sets.text]
+    return order[posted], place[posted], best
 
 
 def _postings(docs: DataFrame, frequent: Frequent) -> DataFrame:
@@ -144,19 +147,20 @@ def _postings(docs: DataFrame, frequent: Frequent) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 sets = Sets(piece)
-                post, least = _prefixes(sets, shared.value)
+                post, place, least = _prefixes(sets, shared.value)
                 fresh = np.zeros(piece.rows, bool)
                 for i, digest in enumerate(sets.digests.tolist()):
                     fresh[i] = digest not in seen
                     seen.add(digest)
-                post = post[fresh[sets.text[post]]]
+                kept = fresh[sets.text[post]]
+                post, place = post[kept], place[kept]
                 text = sets.text[post]
                 yield pa.RecordBatch.from_arrays(
-                    [as_long(sets.tokens[post]), as_long(sets.digests[text]), pa.array(sets.sizes[text].astype(np.int32)), pa.array(least[text].astype(np.int32))],
-                    names=["token", "doc", "n", "least"],
+                    [as_long(sets.tokens[post]), as_long(sets.digests[text]), pa.array(sets.sizes[text].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(least[text].astype(np.int32))],
+                    names=["token", "doc", "n", "place", "least"],
                 )
 
-    return docs.select("text").mapInArrow(run, "token long, doc long, n int, least int")
+    return docs.select("text").mapInArrow(run, "token long, doc long, n int, place int, least int")
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
@@ -184,9 +188,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _least_partner(n: Column) -> Column:
-    """Fewest prefix tokens that a set of ``n`` shares with any similar one."""
-    return F.floor(F.ceil(n * SIMILAR / 100) / LEAST_PART) + 1
+def _sharing(postings: DataFrame) -> DataFrame:
+    """Documents with enough shared tokens in their prefix for any similar partner."""
+    least = F.floor(F.ceil(F.col("n") * SIMILAR / 100) / LEAST_PART) + 1
+    return postings.groupBy("doc").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(F.col("shared") >= least)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -209,33 +214,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     frequent = Frequent(often["hash"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.float64))
 
-    posted = _postings(docs, frequent).repartition("token")
-    lists = posted.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
-    postings = staged(posted.join(lists.hint("shuffle_hash"), "token").distinct(), "postings")
-    enough = postings.groupBy("doc").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(F.col("shared") >= _least_partner(F.col("n")))
-    postings = staged(postings.join(enough.select("doc"), "doc"), "postings")
+    of_token = Window.partitionBy("token")
+    posted = _postings(docs, frequent).withColumns({"low": F.min("doc").over(of_token), "high": F.max("doc").over(of_token)})
+    postings = staged(posted.where("low != high").drop("low", "high").distinct(), "postings")
+    # Of a group of copies, the one with fewest tokens of its own is closest to all others.
+    central = (F.col("shared") / F.col("n")).alias("central")
+    postings = staged(postings.join(_sharing(postings).select("doc", central), "doc"), "postings")
 
     firsts = sized.groupBy("doc").agg(F.min("doc_id").alias("doc_id"))
     wanted = firsts.join(postings.select("doc").distinct(), "doc", "left_semi").select("doc_id")
     sets = staged(_token_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc"]), "token-sets")
 
-    ends = [postings.select("doc", F.col(end).alias("end"), "least") for end in ("low", "high")]
+    ends = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max_by("doc", "central").alias("centre"))
     stars = (
-        ends[0].union(ends[1]).where("doc != end").groupBy(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b"))
+        postings.join(ends, "token").select("doc", "least", F.explode(F.array("low", "centre")).alias("end")).where("doc != end")
+        .groupBy(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b"))
         .agg(F.count("*").alias("shared"), F.min("least").alias("least")).where("2 * shared >= least")
     )
     links = staged(_verified(stars.select("a", "b"), sets), "links")
     labels = components(links)
 
-    left = postings.select("token", "doc", "n", "least").join(labels.select(F.col("node").alias("doc"), "component"), "doc", "left")
+    left = postings.drop("central").join(labels.select(F.col("node").alias("doc"), "component"), "doc", "left")
     left = left.withColumn("component", F.coalesce("component", "doc"))
     mixed = left.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
     left = left.join(mixed, "token")
-    enough = left.groupBy("doc").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(F.col("shared") >= _least_partner(F.col("n")))
-    left = staged(left.join(enough.select("doc"), "doc"), "unsettled")
-    a, b = left.alias("a"), left.alias("b")
+    left = staged(left.join(_sharing(left).select("doc"), "doc"), "unsettled")
+    # The l-th token that two similar sets share stands at most so far back in either.
+    required = f"ceil({SIMILAR} * (a.n + b.n) / {100 + SIMILAR})"
+    in_front = " and ".join(f"{x}.place < {x}.n - {required} + least(a.least, b.least)" for x in "ab")
     others = (
-        a.join(b, F.expr(f"a.token = b.token and a.doc < b.doc and a.component != b.component and 100 * a.n >= {SIMILAR} * b.n and 100 * b.n >= {SIMILAR} * a.n"))
+        left.alias("a").join(left.alias("b"), F.expr(f"a.token = b.token and a.doc < b.doc and a.component != b.component and {in_front}"))
         .groupBy(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(F.least("a.least", "b.least")).alias("least"))
         .where("shared >= least")
