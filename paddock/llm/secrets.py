@@ -211,3 +211,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_text(F.filter("spans", lambda s: s["kind"] < 3)).cast("binary"), 256).alias("base_sha256"),
         span_text(F.col("spans")).alias("spans"),
     )
+
+
+def redact(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
+    """The rows of ``docs`` with every secret in ``text`` replaced by ``mark``.
+
+    Rows that share an id are cut at the places of each of them.
+    """
+    spans = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("_spans"))
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring("text", done["at"] + 1, F.greatest(F.lit(0), span["begin"] - done["at"]))
+        fresh = F.when(span["begin"] >= done["at"], F.concat(between, F.lit(mark))).otherwise(F.lit(""))
+        return F.struct(F.concat(done["text"], fresh).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    cut = F.aggregate("_spans", start, step, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)
+    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns)
