@@ -123,8 +123,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     labelled twice is toxic if either says so). Shared counts cover all of ``docs``.
     """
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # Labels grow with the documents, so they are never broadcast.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    learning = docs.where(~held_out()).join(marks, "doc_id").select("doc_id", "toxic", half, "text")
+    learning = docs.where(~held_out()).join(marks.hint("merge"), "doc_id").select("doc_id", "toxic", half, "text")
     learning = staged(learning, "labelled")
     counted = learning.select("toxic", "half", "text").mapInArrow(_class_counts, "word long, group int, n long, before long")
     columns = [f"{what}(if(group = {g}, {x}, 0)) as {x}{g}" for g in range(4) for what, x in (("sum", "n"), ("bit_or", "before"))]
