@@ -21,7 +21,7 @@ def date_key(date_col: str = "race_date") -> Column:
 
 
 # A lap time as M:SS.mmm (minutes, two-digit seconds, milliseconds).
-LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
+LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})\z"
 
 
 def lap_time_ms(text_col: str = "fastest_lap_time") -> Column:
@@ -36,7 +36,7 @@ def lap_time_ms(text_col: str = "fastest_lap_time") -> Column:
 
 def is_classified(text_col: str = "position_text") -> Column:
     """True when the position text is made only of digits (a classified finish)."""
-    return F.coalesce(F.col(text_col).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(F.col(text_col).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def decade(season_col: str = "season") -> Column:
@@ -68,7 +68,7 @@ def repair_latin1_garbling(text: Column) -> Column:
     outside ASCII, and those bytes form valid UTF-8; anything else is returned
     unchanged, so ASCII text and already-correct text never change.
     """
-    only_latin1 = text.rlike("^[\\x{00}-\\x{FF}]*$")
+    only_latin1 = text.rlike("^[\\x{00}-\\x{FF}]*\\z")
     has_high = text.rlike("[\\x{80}-\\x{FF}]")
     as_utf8 = F.encode(text, "ISO-8859-1").cast("string")
     candidate = F.when(only_latin1 & has_high, as_utf8)

@@ -129,13 +129,8 @@ def monthly_refresh(
         ("pages", ap.unusable_pages(ap.page_heads(staged))),
         ("results", ap.quarantined_entries(taken)),
     ):
-        (
-            rows.withColumn("run_month", F.lit(run_month))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_month")
-            .parquet(f"{quarantine}/{name}")
-        )
+        # The month's own folder, so that a rerun without faults empties it.
+        rows.write.mode("overwrite").parquet(f"{quarantine}/{name}/run_month={run_month}")
 
     write_month(ap.flatten(taken), store, run_month)
     filed = read_month(spark, store, run_month)

@@ -20,11 +20,12 @@ SNAPSHOT_DDL = ", ".join(["snapshot_month string", *[f"`{n}` {t}" for n, t in FL
 def write_month(rows: DataFrame, store: str, month: str) -> None:
     """File ``rows`` (flat columns) as month ``month`` of the store.
 
-    Dynamic partition overwrite replaces only partitions that receive rows, so
-    an empty input replaces nothing: the month is written first and then
-    checked (reading only its partition), which evaluates the input once. An
-    empty month is an error, and a failed extract can never blank out a month.
+    Only that month's partition is replaced. An empty input would replace
+    nothing and leave an earlier version in place, so it is an error, raised
+    before anything is written.
     """
+    if rows.isEmpty():
+        raise ValueError(f"month {month} has no rows; nothing written")
     stamped = rows.withColumn("snapshot_month", F.lit(month)).select(*SNAPSHOT_NAMES)
     (
         stamped.write.mode("overwrite")
@@ -32,13 +33,6 @@ def write_month(rows: DataFrame, store: str, month: str) -> None:
         .partitionBy("snapshot_month")
         .parquet(store)
     )
-    written = (
-        rows.sparkSession.read.schema(SNAPSHOT_DDL)
-        .parquet(store)
-        .where(F.col("snapshot_month") == F.lit(month))
-    )
-    if written.isEmpty():
-        raise ValueError(f"month {month} has no rows; nothing written")
 
 
 def read_month(spark: SparkSession, store: str, month: str) -> DataFrame:
@@ -64,6 +58,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

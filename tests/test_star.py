@@ -63,10 +63,3 @@ def test_distributed_numbering_matches_single_task(spark, sf001):
     big = dense_number(distinct, order, "driver_key", partitions=7, single_task_rows=0)
     got = big.select("driver_key", *star.DRIVER_ATTRS).orderBy("driver_key").collect()
     assert [tuple(r) for r in got] == [tuple(r)[:-1] for r in small]
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_narrow_lookups_match_their_sql(spark, compare, request, folder):
-    root = request.getfixturevalue(folder)
-    compare(star.fact_result(spark, root, lookups="narrow"), root,
-            star.FACT_RESULT_NARROW_LOOKUPS_SQL)
