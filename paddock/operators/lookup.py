@@ -24,21 +24,13 @@ def lookup_key(
     dim: DataFrame,
     attributes: Sequence[str],
     key: str,
-    null_safe: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the dimension's ``key`` to ``rows`` by matching ``attributes``.
 
-    Attributes in ``null_safe`` (all of them by default) match null to null
-    (``<=>``); the others use plain equality, so a null there finds no key.
-    Spark plans either form as an equi-join.
+    Null matches null (``<=>``), which Spark plans as an equi-join.
     """
-    safe = set(attributes if null_safe is None else null_safe)
     side = dim.select(F.col(key), *[F.col(a).alias(f"_dim_{a}") for a in attributes])
     cond = reduce(
-        lambda x, y: x & y,
-        [
-            F.col(a).eqNullSafe(F.col(f"_dim_{a}")) if a in safe else F.col(a) == F.col(f"_dim_{a}")
-            for a in attributes
-        ],
+        lambda x, y: x & y, [F.col(a).eqNullSafe(F.col(f"_dim_{a}")) for a in attributes]
     )
     return rows.join(side, cond, "inner").drop(*[f"_dim_{a}" for a in attributes])

@@ -2,8 +2,7 @@
 moving all rows into one partition.
 
 ``Window.orderBy(...)`` with no partitioning numbers rows correctly but sends
-every row to a single task, so it is used only after a count has shown the
-table to be small. Otherwise the operators here keep the work distributed and
+every row to a single task. The operators here keep the work distributed and
 only ever put a table whose size is bounded by the number of partitions (or by
 the racing calendar) in one place.
 """
@@ -15,77 +14,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.storage import reliable_checkpoint
+from paddock.operators.storage import stored_once
 
 _LOW_BITS = (1 << 33) - 1
 
-# Up to this many rows a table is numbered by one ordered window in a single
-# task: half a million narrow dimension rows sort in well under a second and
-# a few hundred megabytes at most, and this path needs no materialization.
-SINGLE_TASK_ROWS = 500_000
 
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def dense_number(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows: int | None = None,
-) -> DataFrame:
+def dense_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` numbering the rows 1..N in ``order``.
 
     The order must be total over the rows (dimension rows are distinct and are
     ordered on all their columns), which makes the keys independent of input
     order and partitioning.
 
-    The rows are counted first (or ``rows`` gives a count already made). A
-    table of at most ``single_task_rows`` rows is numbered by ``row_number``
-    over one ordered window; its size bound was just checked, and the result
-    is deterministic, so nothing needs to be materialized. Larger tables take
-    the distributed path below.
-    """
-    if (df.count() if rows is None else rows) <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return dense_number_distributed(df, order, name, partitions)
-
-
-def dense_number_distributed(
-    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
-) -> DataFrame:
-    """Distributed form of :func:`dense_number` for tables of any size.
-
-    Plan: range-partition on the order and sort within partitions; then
+    Rows are range-partitioned on the order and sorted within partitions; then
     ``monotonically_increasing_id`` holds the partition index in its upper 31
     bits and the row's place within the partition in its lower 33. The tagged
-    rows are checkpointed, because a sampled range partitioning is not
-    guaranteed to come out the same if recomputed. Partition sizes give each
-    partition its starting offset; that table has one row per partition, so
-    broadcasting it is safe whatever the data size.
+    rows are stored in the shared scratch folder, because a sampled range
+    partitioning is not guaranteed to come out the same if recomputed.
+    Partition sizes give each partition its starting offset; that table has one
+    row per partition, so broadcasting it is safe whatever the data size.
     """
-    n = partitions or _partitions(df)
-    tagged = (
-        df.repartitionByRange(n, *order)
+    tagged = stored_once(
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-    )
-    tagged = reliable_checkpoint(tagged)
-    tagged = tagged.withColumn("_part", F.shiftright("_row_id", 33)).withColumn(
-        "_local", F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
-    )
+        .withColumn("_row_id", F.monotonically_increasing_id()),
+        "numbered",
+    ).withColumn("_part", F.shiftright("_row_id", 33))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")
+    place = F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + place + 1).cast("bigint"))
+        .drop("_row_id", "_part", "_offset")
     )
-    return numbered.drop("_row_id", "_part", "_local", "_offset")
 
 
 def dense_number_by_levels(
@@ -97,8 +62,8 @@ def dense_number_by_levels(
 ) -> DataFrame:
     """Add ``name`` numbering rows 1..N in order of ``outer``, ``middle``, ``inner``.
 
-    Together these columns must identify a row (they do for result entries),
-    which also makes the numbering deterministic.
+    Rows that agree on all of these are told apart by their other columns, so
+    every distinct row has its own number and the numbering is deterministic.
 
     Made for result rows ordered by (season, round) → series → position, where
     the outer level is bounded by the calendar. Counts per middle group get
@@ -109,12 +74,8 @@ def dense_number_by_levels(
     Nothing here depends on partitioning, so a recomputed task gives the same keys.
     """
     group = [*outer, *middle]
-    # The order columns identify a row, so counting their distinct tuples
-    # counts rows; written this way Spark can drop a deduplication that
-    # ``df`` may carry, and the counting branch reads only these columns.
-    sizes = (
-        df.select(*group, *inner).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    )
+    ties = [c for c in df.columns if c not in {*group, *inner}]
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
     outer_sizes = sizes.groupBy(*outer).agg(F.sum("_size").alias("_outer_size"))
     before_outer = Window.orderBy(*outer).rowsBetween(Window.unboundedPreceding, -1)
     outer_start = outer_sizes.select(
@@ -130,7 +91,7 @@ def dense_number_by_levels(
         .join(outer_start, list(outer))
         .select(*group, (F.col("_o") + F.col("_m")).alias("_start"))
     )
-    within = Window.partitionBy(*group).orderBy(*inner)
+    within = Window.partitionBy(*group).orderBy(*inner, *ties)
     return (
         df.join(group_start, list(group))
         .withColumn(name, (F.col("_start") + F.row_number().over(within)).cast("bigint"))

@@ -40,16 +40,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/paddock/{name}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder on any filesystem, or None if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
 
-    Used where later steps must all see one evaluation of a plan whose result
-    could otherwise differ between evaluations (for example a sampled range
-    partitioning): a lost executor then re-reads the checkpoint instead of
-    recomputing a different answer.
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    Used where later steps must all see one evaluation of a plan, because it is
+    costly or could differ between evaluations (for example a sampled range
+    partitioning): after the loss of an executor the stored files are read
+    again instead of computing a different answer. Spark also knows the stored
+    size, which decides how it joins the table.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 MARKERS = "_published"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from paddock import DEFAULT_EARLIER_MONTH, DEFAULT_MONTH
 from paddock.functions.columns import looks_garbled
-from paddock.operators.storage import reliable_checkpoint, scratch_path
-from paddock.schema import ENTRY_KEY, FLAT_NAMES, RACE_KEY, REQUIRED_NAMES, SNAPSHOT_NAMES
+from paddock.operators.storage import file_status, scratch_path, stored_once
+from paddock.schema import ENTRY_KEY, FLAT_COLUMNS, FLAT_NAMES, RACE_KEY, REQUIRED_NAMES, SNAPSHOT_NAMES
 from paddock.sources.tables import month_results, snapshot_rows
 
 COMPARED = sorted(c for c in FLAT_NAMES if c not in ENTRY_KEY)
@@ -153,7 +153,16 @@ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.series = rb.series AND a.season = rb.s
   AND race_date < DATE '2026-11-01'
 """
 
-STORE_PARTITIONS = ["series", "season"]
+# Folders of a results store: seasons, split by a hash of the series. Their number
+# doesn't grow with the number of series.
+STORE_PARTITIONS = ["season", "series_bucket"]
+SERIES_BUCKETS = 8
+STORE_DDL = ", ".join([*[f"`{n}` {t}" for n, t in FLAT_COLUMNS], "loaded_month string, series_bucket int"])
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("series"), F.lit(SERIES_BUCKETS)).cast("int")
+    return rows.withColumn("series_bucket", bucket)
 
 
 def changed_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFrame:
@@ -172,47 +181,51 @@ def changed_entries(target: DataFrame, updates: DataFrame, month: str) -> DataFr
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows hashed by the store's partition columns, so each (series, season)
-    folder gets its rows from one task and holds one file instead of one per
-    task. A folder is one season of one series, so no task gets a hot key."""
-    return rows.repartition(*STORE_PARTITIONS)
+    """Rows gathered by store folder, so that a folder holds few files; Spark
+    splits a folder that is larger than the advised partition size."""
+    return rows.hint("rebalance", *STORE_PARTITIONS)
 
 
 def create_results_store(rows: DataFrame, store: str, month: str) -> None:
     """Start a results store from one month's deduplicated rows."""
     (
-        _clustered(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month)))
+        _clustered(_bucketed(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month))))
         .write.mode("errorifexists")
         .partitionBy(*STORE_PARTITIONS)
         .parquet(store)
     )
 
 
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STORE_DDL).parquet(store)
+
+
 def read_results_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*FLAT_NAMES, "loaded_month")
+    return _stored_rows(spark, store).select(*FLAT_NAMES, "loaded_month")
 
 
 def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month: str) -> int:
     """Merge a newer month into the stored results table; return the number
     of entries inserted or replaced.
 
-    The store is partitioned by series and season. Only (series, season)
+    The store is partitioned by season and a hash of the series. Only
     partitions holding a new or changed entry are rewritten, through dynamic
-    partition overwrite; their new contents are checkpointed first, because a
+    partition overwrite; their new contents are stored elsewhere first, because a
     job may not overwrite files it is still reading. Rerunning finds nothing
     changed and writes nothing, and no entry is ever deleted.
     """
-    current = read_results_store(spark, store)
-    changed = reliable_checkpoint(changed_entries(current, updates, month))
+    current = _stored_rows(spark, store)
+    changed = stored_once(_bucketed(changed_entries(current, updates, month)), "changed")
     touched = changed.select(*STORE_PARTITIONS).distinct()
     if touched.isEmpty():
         return 0
     kept = current.join(touched, STORE_PARTITIONS, "left_semi").join(
         changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"
     )
-    rewritten = reliable_checkpoint(_clustered(kept.unionByName(changed)))
+    rewritten = stored_once(kept.unionByName(changed), "rewritten")
     (
-        rewritten.write.mode("overwrite")
+        _clustered(rewritten)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STORE_PARTITIONS)
         .parquet(store)
@@ -229,10 +242,13 @@ def merge_month_into_results(
 ) -> DataFrame:
     """Build a results store from month A, upsert month B into it, return the store.
 
-    Without ``store`` a fresh folder under the checkpoint root is used.
+    A store that is already there is kept, so a rerun changes nothing. One whose
+    creation was interrupted is an error. Without ``store`` a fresh folder under
+    the checkpoint root is used.
     """
     store = store or scratch_path(spark, "results-store")
-    create_results_store(month_results(spark, root, month_a), store, month_a)
+    if file_status(spark, f"{store}/_SUCCESS") is None:
+        create_results_store(month_results(spark, root, month_a), store, month_a)
     upsert_into_store(spark, store, snapshot_rows(spark, root, month_b, FLAT_NAMES), month_b)
     return read_results_store(spark, store)
 
@@ -364,9 +380,27 @@ def quality_report(rows: DataFrame, line_key: list[str] | None = SNAPSHOT_KEY) -
     )
 
 
-def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Missing required fields, repeated lines and garbled text per snapshot month."""
-    return quality_report(snapshot_rows(spark, root))
+def file_quality_report(rows: DataFrame, store: str, line_key: list[str] | None = SNAPSHOT_KEY) -> DataFrame:
+    """Write the quality report of ``rows`` beside the snapshots of ``store``,
+    replacing that of the same months, and return what the store then holds."""
+    folder = f"{store}/_quality"
+    report = quality_report(rows, line_key)
+    (
+        report.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_month")
+        .parquet(folder)
+    )
+    ddl = "snapshot_month string, rule string, violations bigint"
+    return rows.sparkSession.read.schema(ddl).parquet(folder).select("snapshot_month", "rule", "violations")
+
+
+def snapshot_quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Missing required fields, repeated lines and garbled text per snapshot month.
+
+    The report is filed in ``store``, or in a fresh folder under the checkpoint root.
+    """
+    return file_quality_report(snapshot_rows(spark, root), store or scratch_path(spark, "snapshot-store"))
 
 
 SNAPSHOT_QUALITY_REPORT_SQL = (

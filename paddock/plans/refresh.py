@@ -20,16 +20,14 @@ from paddock.operators.storage import (
     mark_published,
     new_version,
     scratch_path,
+    stored_once,
     write_version_table,
 )
 from paddock.plans import extract, star
-from paddock.plans.history import quality_report
-from paddock.sources import api_pages as ap
-from paddock.sources.snapshots import read_month, write_month
+from paddock.plans.history import file_quality_report
+from paddock.sources.snapshots import read_month
 from paddock.sources.tables import dedupe_entries, month_results, require_rows, snapshot_rows
 
-DIMENSIONS = ["dim_constructor", "dim_driver", "dim_race", "dim_status", "dim_date"]
-
 
 class DimensionKeyError(RuntimeError):
     """A dimension key occurs in more than one row; nothing was published."""
@@ -43,29 +41,18 @@ def publish_star(
     Returns (table, rows) for the six published tables. The caller has
     checked that the month has rows.
     """
-    dims = star.build_dimensions(results, load_date)
+    results = stored_once(results, "results")
     # Generated keys are unique by construction; the date key is the one taken
     # from the data, so it is the one checked before anything is written.
-    violations = star.key_violations({"dim_date": dims["dim_date"]})
+    violations = star.key_violations({"dim_date": star.build_dim_date(results, load_date)})
     if not violations.isEmpty():
         sample = [tuple(r) for r in violations.limit(5).collect()]
         raise DimensionKeyError(f"duplicate dimension keys, e.g. {sample}; nothing published")
 
     version = new_version()
-    stored = {}
-    for name in DIMENSIONS:
-        path = write_version_table(dims[name], target, version, name)
-        stored[name] = spark.read.parquet(path)
-    fact = star.build_fact_result(
-        results,
-        stored["dim_constructor"],
-        stored["dim_driver"],
-        stored["dim_race"],
-        stored["dim_status"],
-        load_date,
-    )
+    stored = star.build_star(results, f"{target}/{version}", load_date)
     stored["fact_result"] = spark.read.parquet(
-        write_version_table(fact, target, version, "fact_result")
+        write_version_table(stored["fact_result"], target, version, "fact_result")
     )
     mark_published(spark, target, version, f"load_date={load_date}")
     return table_sizes(stored)
@@ -122,25 +109,9 @@ def monthly_refresh(
     store = store or scratch_path(spark, "snapshot-store")
     target = target or scratch_path(spark, "star")
 
-    staged = extract.stage_month(spark, root, run_month, f"{store}/_staged/run_month={run_month}")
-    taken = ap.taken_entries(staged)
-    quarantine = f"{store}/_quarantine"
-    for name, rows in (
-        ("pages", ap.unusable_pages(ap.page_heads(staged))),
-        ("results", ap.quarantined_entries(taken)),
-    ):
-        # The month's own folder, so that a rerun without faults empties it.
-        rows.write.mode("overwrite").parquet(f"{quarantine}/{name}/run_month={run_month}")
-
-    write_month(ap.flatten(taken), store, run_month)
+    extract.file_month(spark, root, run_month, store)
     filed = read_month(spark, store, run_month)
-    (
-        quality_report(filed, line_key=None)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_month")
-        .parquet(f"{store}/_quality")
-    )
+    file_quality_report(filed, store, line_key=None)
     results = dedupe_entries(filed)
     counts = publish_star(spark, results, target, load_date)
     return _counts_frame(spark, [("snapshot", filed.count()), *counts])

@@ -12,11 +12,11 @@ entries are read from the same staged rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import DEFAULT_RUN_MONTH
-from paddock.operators.storage import scratch_path
+from paddock.operators.storage import file_status, scratch_path
 from paddock.plans.extract import INGEST_API_PAGES_SQL
 from paddock.plans.standings import standings_table
 from paddock.sources import api_pages as ap
@@ -24,6 +24,19 @@ from paddock.sources.tables import API_PAGES
 from paddock.streaming.source import run_until_caught_up, stream_table
 
 
+# Both tables of the sink are split by a hash of the page's series, so that a batch
+# only touches the parts its series fall into, and few folders hold any number of series.
+BUCKETS = 16
+STAGED_DDL = f"{ap.STAGED_DDL}, series_bucket int, batch_id bigint"
+STANDINGS_DDL = (
+    "series string, season int, driver_id string, points double, wins bigint, rank int, series_bucket int"
+)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("series"), F.lit(BUCKETS)).cast("int")
+
+
 def _staged_path(sink: str) -> str:
     return f"{sink}/staged"
 
@@ -34,18 +47,22 @@ def _standings_path(sink: str) -> str:
 
 def ingest_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, sink: str
-) -> list[str]:
-    """Stage one micro-batch of landed pages (partitioned by the page's
-    series); return the series it touched, a short list of names."""
-    month_pages = batch.join(F.broadcast(runs), "run_id", "left_semi")
-    staged = ap.stage_pages(
-        month_pages, f"{_staged_path(sink)}/batch_id={batch_id}", partition_by=("series",)
+) -> list[int]:
+    """Stage one micro-batch of landed pages; return the buckets it touched
+    (at most ``BUCKETS``, none if it holds no page of the month)."""
+    rows = ap.staged_rows(batch.join(F.broadcast(runs), "run_id", "left_semi"))
+    (
+        rows.withColumn("series_bucket", _bucket())
+        .write.mode("overwrite")
+        .partitionBy("series_bucket")
+        .parquet(f"{_staged_path(sink)}/batch_id={batch_id}")
     )
-    return [row.series for row in staged.select("series").distinct().collect()]
+    staged = read_staged(spark, sink).where(F.col("batch_id") == batch_id)
+    return [row.series_bucket for row in staged.select("series_bucket").distinct().collect()]
 
 
 def read_staged(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(_staged_path(sink))
+    return spark.read.schema(STAGED_DDL).parquet(_staged_path(sink))
 
 
 def read_flat_results(spark: SparkSession, sink: str) -> DataFrame:
@@ -76,7 +93,7 @@ def start_ingest_stream(
     """Start flattening the run month's pages into ``sink`` as they land.
 
     With ``keep_standings`` each batch also recomputes the drivers' standings
-    of the series it touched (dynamic overwrite of those series only).
+    of the buckets it touched.
     """
     runs = _runs(spark, root, run_month)
 
@@ -94,29 +111,34 @@ def start_ingest_stream(
     )
 
 
-def update_standings(spark: SparkSession, sink: str, touched_series: list[str]) -> None:
-    """Recompute the standings of the touched series from the current results.
+def update_standings(spark: SparkSession, sink: str, touched: list[int]) -> None:
+    """Recompute the standings of the touched buckets from the current results.
 
-    The staged rows are partitioned by series, so only the touched series'
-    folders are read. Repeated entries count once, as in the batch standings.
+    Only the folders of these buckets are read. Repeated entries count once, as
+    in the batch standings. Each bucket also gets a row without a series: it
+    makes Spark replace the bucket when a retry has left it without results.
     """
-    if not touched_series:
+    if not touched:
         return
-    staged = read_staged(spark, sink).where(F.col("series").isin(touched_series))
-    current = ap.flatten(ap.taken_entries(staged))
-    table = standings_table(current.distinct(), "driver_id")
+    staged = read_staged(spark, sink).where(F.col("series_bucket").isin(touched))
+    table = standings_table(ap.flatten(ap.taken_entries(staged)).distinct(), "driver_id")
+    marks = spark.createDataFrame([(b,) for b in touched], "series_bucket int")
     (
-        table.write.mode("overwrite")
+        table.withColumn("series_bucket", _bucket())
+        .unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series")
+        .partitionBy("series_bucket")
         .parquet(_standings_path(sink))
     )
 
 
 def read_standings(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(_standings_path(sink)).select(
-        "series", "season", "driver_id", "points", "wins", "rank"
-    )
+    """The standings so far; none before the first page of the month has landed."""
+    if file_status(spark, _standings_path(sink)) is None:
+        return spark.createDataFrame([], STANDINGS_DDL).drop("series_bucket")
+    rows = spark.read.schema(STANDINGS_DDL).parquet(_standings_path(sink))
+    return rows.where("series is not null").drop("series_bucket")
 
 
 def stream_ingest_pages(

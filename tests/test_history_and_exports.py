@@ -39,6 +39,15 @@ def test_merge_is_idempotent(spark, odd, tmp_path):
     assert history.upsert_into_store(spark, store, b, "2026-12") == 0
     after = sorted(map(tuple, history.read_results_store(spark, store).collect()), key=repr)
     assert before == after
+    again = history.merge_month_into_results(spark, odd, store=store)
+    assert sorted(map(tuple, again.collect()), key=repr) == before
+
+
+def test_results_store_keeps_ids_as_text(spark, odd, tmp_path):
+    rows = history.month_results(spark, odd, "2026-12").limit(3).withColumn("series", F.lit("0012"))
+    history.create_results_store(rows, str(tmp_path / "store"), "2026-12")
+    stored = history.read_results_store(spark, str(tmp_path / "store"))
+    assert {r.series for r in stored.collect()} == {"0012"}
 
 
 def test_write_month_keeps_other_months(spark, odd, tmp_path):

@@ -60,6 +60,18 @@ def test_fact_rows_are_numbered_per_race_not_in_one_partition(spark, sf001):
             assert int(header) <= 8, block
 
 
+def test_fact_is_not_shuffled_on_status_or_team(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    try:
+        plan = plan_of(star.fact_result(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not any("status" in line or "constructor" in line for line in shuffles)
+
+
 def test_extract_jobs_read_pages_through_the_stage(spark, sf001, tmp_path):
     staged = extract.stage_month(spark, sf001, path=str(tmp_path / "staged"))
     plan = plan_of(ap.flatten(ap.taken_entries(staged)))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.numbering import dense_number, dense_number_by_levels
 from paddock.plans import star
 
 
@@ -34,9 +35,9 @@ def test_keys_ignore_partitioning(spark, sf001):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_fact_joins_back_to_every_attribute(spark, odd):
+def test_fact_joins_back_to_every_attribute(spark, odd, tmp_path):
     results = star.month_results(spark, odd, "2026-12", star.FACT_SOURCE)
-    tables = star.build_star(results)
+    tables = star.build_star(results, str(tmp_path / "star"))
     fact = tables["fact_result"]
     assert fact.count() == results.count()
     keys = fact.select("result_key").agg(F.min("result_key"), F.max("result_key"), F.count_distinct("result_key")).first()
@@ -54,12 +55,24 @@ def test_fact_joins_back_to_every_attribute(spark, odd):
     assert joined.exceptAll(expect).count() == 0 and expect.exceptAll(joined).count() == 0
 
 
-def test_distributed_numbering_matches_single_task(spark, sf001):
-    from paddock.operators.numbering import dense_number
-    rows = star.month_values(spark, sf001, "2026-12", star.DRIVER_SOURCE)
-    small = star.build_dim_driver(rows).orderBy("driver_key").collect()
-    distinct = rows.withColumn("driver_name", star.driver_name()).select(*star.DRIVER_ATTRS).distinct()
-    order = [F.asc_nulls_first(c) for c in star.DRIVER_ATTRS]
-    big = dense_number(distinct, order, "driver_key", partitions=7, single_task_rows=0)
-    got = big.select("driver_key", *star.DRIVER_ATTRS).orderBy("driver_key").collect()
-    assert [tuple(r) for r in got] == [tuple(r)[:-1] for r in small]
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_keys_are_dense_for_any_partitioning(spark, partitions):
+    names = [None, "", "Z", "a", "é", "漢"] + [f"n{i:04d}" for i in range(2000)]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").repartition(partitions)
+    got = dense_number(rows, [F.asc_nulls_first("name")], "key").collect()
+    in_order = [None, *sorted(n for n in names if n is not None)]
+    assert {r.name: r.key for r in got} == {n: i + 1 for i, n in enumerate(in_order)}
+
+
+def test_empty_table_gets_no_keys(spark):
+    assert dense_number(spark.createDataFrame([], "name string"), [F.asc("name")], "key").count() == 0
+
+
+def test_entries_that_disagree_get_their_own_fact_keys(spark):
+    # Made-up entries: two versions of the winner, from pages fetched days apart.
+    rows = [(2021, 1, "a", 1, 25.0), (2021, 1, "a", 1, 18.0), (2021, 1, "b", 1, 25.0), (2021, 1, "a", 2, 15.0)]
+    df = spark.createDataFrame(rows, "season int, round int, series string, position int, points double")
+    got = dense_number_by_levels(df, ["season", "round"], ["series"], ["position"], "key").orderBy("key").collect()
+    assert [(r.key, r.series, r.position, r.points) for r in got] == [
+        (1, "a", 1, 18.0), (2, "a", 1, 25.0), (3, "a", 2, 15.0), (4, "b", 1, 25.0),
+    ]
