@@ -335,3 +335,57 @@ SELECT decade, driver_nationality, entries, points, points / entries AS points_p
        points / sum(points) OVER (PARTITION BY decade) AS share_of_points
 FROM g
 """
+
+
+def title_deciders(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The round after which nobody could catch the championship leader any more.
+
+    What a rival can still gain is taken as the most that any driver did score in
+    each round to come. Every driver of a season needs a total after every round,
+    also those who sat it out; a season has some dozens of drivers and rounds, so
+    pairing them stays small, and all steps share one shuffle by season.
+    """
+    season = ["series", "season"]
+    entries = month_results(spark, root, month, ["driver_id", "points"]).repartition(*season)
+    scores = entries.groupBy(*season, "round", "driver_id").agg(F.sum("points").alias("points"))
+    rounds = scores.groupBy(*season, "round").agg(F.max("points").alias("most"))
+    to_come = Window.partitionBy(*season).orderBy(F.desc("round")).rowsBetween(Window.unboundedPreceding, -1)
+    rounds = rounds.select(
+        *season, "round",
+        F.coalesce(F.sum("most").over(to_come), F.lit(0.0)).alias("open"),
+        F.count("*").over(to_come).cast("int").alias("rounds_left"),
+    )
+    so_far = Window.partitionBy(*season, "driver_id").orderBy("round")
+    totals = (
+        rounds.join(scores.select(*season, "driver_id").distinct(), season)
+        .join(scores, [*season, "round", "driver_id"], "left")
+        .withColumn("total", F.coalesce(F.sum("points").over(so_far), F.lit(0.0)))
+    )
+    order = F.sort_array(F.collect_list(F.struct("total", "driver_id")), asc=False)
+    after = totals.groupBy(*season, "round", "open", "rounds_left").agg(order.alias("order"))
+    first, second = F.get("order", F.lit(0)), F.get("order", F.lit(1))
+    safe = second.isNull() | (first["total"] - second["total"] > F.col("open"))
+    decision = F.min(F.when(safe, F.struct("round", first["driver_id"].alias("driver_id"), "rounds_left")))
+    return after.groupBy(*season).agg(decision.alias("d")).select(
+        *season, "d.driver_id", F.col("d.round").alias("decided_round"), "d.rounds_left"
+    )
+
+
+TITLE_DECIDERS_SQL = f"""
+{_R},
+s AS (SELECT series, season, round, driver_id, sum(points) AS points FROM r GROUP BY ALL),
+n AS (SELECT series, season, round, max(points) AS most FROM s GROUP BY ALL),
+o AS (SELECT a.series, a.season, a.round, coalesce(sum(b.most), 0) AS open, count(b.round) AS rounds_left
+      FROM n a LEFT JOIN n b ON a.series = b.series AND a.season = b.season AND b.round > a.round GROUP BY ALL),
+t AS (SELECT o.series, o.season, o.round, o.open, o.rounds_left, d.driver_id,
+             coalesce(sum(s.points), 0) AS total
+      FROM o JOIN (SELECT DISTINCT series, season, driver_id FROM s) d USING (series, season)
+      LEFT JOIN s ON s.series = o.series AND s.season = o.season AND s.driver_id = d.driver_id AND s.round <= o.round
+      GROUP BY ALL),
+c AS (SELECT * FROM t WHERE NOT EXISTS (
+        SELECT 1 FROM t u WHERE u.series = t.series AND u.season = t.season AND u.round = t.round
+                            AND u.driver_id <> t.driver_id AND t.total - u.total <= t.open))
+SELECT k.series, k.season, arg_min(c.driver_id, c.round) AS driver_id, min(c.round) AS decided_round,
+       CAST(arg_min(c.rounds_left, c.round) AS INT) AS rounds_left
+FROM (SELECT DISTINCT series, season FROM s) k LEFT JOIN c USING (series, season) GROUP BY ALL
+"""

@@ -17,6 +17,8 @@ from paddock.schema import ENTRY_KEY, FLAT_NAMES, SNAPSHOT_NAMES
 RESULT_SNAPSHOTS = "result_snapshots"
 API_PAGES = "api_pages"
 EXTRACT_RUNS = "extract_runs"
+QUALIFYING_RESULTS = "qualifying_results"
+LAP_TIMES = "lap_times"
 
 
 def table_path(root: str, name: str) -> str:

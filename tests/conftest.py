@@ -18,7 +18,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["result_snapshots", "api_pages", "extract_runs"]
+TABLES = ["result_snapshots", "api_pages", "extract_runs", "qualifying_results", "lap_times"]
 
 
 def data_dir() -> str:
