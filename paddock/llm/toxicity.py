@@ -4,8 +4,11 @@ One model is counted from toxic and one from ordinary labelled texts. As usual
 with Kneser-Ney smoothing, what matters about an expression is in how many
 contexts it stands, not how often it is repeated in copies of one text: words
 with few distinct neighbours fall back wholly on counts that both models share
-(those of all documents), and so say nothing about either class. A text's
-score compares its log-likelihoods under the two models, normalised by length.
+(those of all documents), and so say nothing about either class. Before that, a
+rare word backs off to its beginning, whose counts it shares with all words that
+begin alike: insults are inflected and compounded into forms that are each rare.
+A text's score compares its log-likelihoods under the two models, normalised by
+length.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.language import held_out
 from paddock.llm.staging import staged
-from paddock.llm.words import CODES_LOWER, LETTERS_DIGITS, as_long, find_words, pieces
+from paddock.llm.words import CODES_LOWER, LETTERS_DIGITS, Piece, Words, as_long, find_words, hash_spans, mix, pieces
 from paddock.sources.tables import read_table
 
 #: Taken off every count and given to the shared counts.
@@ -29,16 +32,32 @@ DISCOUNT = 0.75
 CONTEXTS = 18
 #: Rarer words of a class count as rare too. At most 2 / SHARE words are kept, which bounds the model.
 SHARE = 4e-6
+#: Beginnings that a rare word backs off to, in bytes.
+BEGINNINGS = (7, 6, 5, 4)
+#: Log ratios up to this come from the topics of the labelled texts and count as none.
+MARGIN = 2.0
 #: Labelled texts that the final scale is fitted on, at most about so many.
 CALIBRATION_ROWS = 20_000
 
 
+def _expressions(piece: Piece) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
+    """The words of a piece, and by level of back-off (whole words, then ever
+    shorter beginnings) which words have the level, and its hash for each."""
+    words = find_words(piece, LETTERS_DIGITS, CODES_LOWER)
+    levels = [(np.arange(len(words.hash)), words.hash)]
+    for size in BEGINNINGS:
+        at = np.flatnonzero(words.end - words.start > size)
+        start = words.start[at]
+        levels.append((at, mix(hash_spans(piece.data, start, start + size, CODES_LOWER))))
+    return words, levels
+
+
 @dataclass
 class Model:
-    """Log-likelihood ratios (toxic to ordinary) of the words that aren't rare."""
+    """Log-likelihood ratios (toxic to ordinary) of the words and beginnings that aren't rare."""
 
     words: np.ndarray  # sorted hashes
-    ratios: np.ndarray  # a row each: from all learning texts, from either half
+    ratios: np.ndarray  # a row each: from all learning texts, from either half (NaN where rare)
     slope: float = 1.0
     offset: float = 0.0
 
@@ -46,12 +65,15 @@ class Model:
         """Difference of the log-likelihoods by text, over the square root of its words."""
         out = [np.zeros(0)]
         for piece in pieces(column):
-            words = find_words(piece, LETTERS_DIGITS, CODES_LOWER)
+            words, levels = _expressions(piece)
             count = np.bincount(words.text, minlength=piece.rows)
-            ratio = np.zeros(len(words.hash))
-            if len(self.words):
-                at = np.minimum(np.searchsorted(self.words, words.hash), len(self.words) - 1)
-                ratio = np.where(self.words[at] == words.hash, self.ratios[which][at], 0.0)
+            ratio = np.full(len(words.hash), np.nan)
+            for which_words, hashes in levels if len(self.words) else []:
+                rare = np.isnan(ratio[which_words])
+                which_words, hashes = which_words[rare], hashes[rare]
+                at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+                ratio[which_words] = np.where(self.words[at] == hashes, self.ratios[which][at], np.nan)
+            ratio = np.nan_to_num(ratio)
             # The noise of a sum of words grows with the root of their number.
             out.append(np.bincount(words.text, ratio, minlength=piece.rows) / np.sqrt(np.maximum(count, 1)))
         return np.concatenate(out)
@@ -65,24 +87,25 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         group = 2 * np.asarray(batch.column("toxic")) + np.asarray(batch.column("half"))
         for piece in pieces(batch.column("text")):
-            words = find_words(piece, LETTERS_DIGITS, CODES_LOWER)
+            words, levels = _expressions(piece)
             before = np.zeros(len(words.hash), np.uint64)
             before[1:] = np.where(words.text[1:] == words.text[:-1], words.hash[:-1], 0)
             bits = np.uint64(1) << (before >> np.uint64(58))
             of = group[piece.first + words.text]
-            for g in np.unique(of):
-                mine = of == g
-                order = np.argsort(words.hash[mine])
-                word, first = np.unique(words.hash[mine][order], return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        as_long(word),
-                        pa.array(np.full(len(word), g, np.int32)),
-                        pa.array(np.diff(np.append(first, len(order)))),
-                        as_long(np.bitwise_or.reduceat(bits[mine][order], first)),
-                    ],
-                    names=["word", "group", "n", "before"],
-                )
+            for at, hashes in levels:
+                for g in np.unique(of[at]):
+                    mine = of[at] == g
+                    order = np.argsort(hashes[mine])
+                    word, first = np.unique(hashes[mine][order], return_index=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            as_long(word),
+                            pa.array(np.full(len(word), g, np.int32)),
+                            pa.array(np.diff(np.append(first, len(order)))),
+                            as_long(np.bitwise_or.reduceat(bits[at][mine][order], first)),
+                        ],
+                        names=["word", "group", "n", "before"],
+                    )
 
 
 def _shared_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -93,7 +116,7 @@ def _shared_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
         total = np.zeros(len(kept.value) + 1, np.int64)
         for batch in batches:
             for piece in pieces(batch.column("text")):
-                own = find_words(piece, LETTERS_DIGITS, CODES_LOWER).hash
+                own = np.concatenate([hashes for _, hashes in _expressions(piece)[1]])
                 total[-1] += len(own)
                 if len(kept.value):
                     at = np.minimum(np.searchsorted(kept.value, own), len(kept.value) - 1)
@@ -113,7 +136,8 @@ def _ratios(toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> np.n
     for count in (toxic, ordinary):
         total, left = max(count.sum(), 1), np.maximum(count - DISCOUNT, 0)
         likely.append(left / total + max(1 - left.sum() / total, 1e-9) * shared)
-    return np.log(likely[0] / likely[1])
+    ratio = np.log(likely[0] / likely[1])
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
@@ -145,7 +169,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     ratios = [_ratios(n[2] + n[3], n[0] + n[1], shared)]
     for h in (0, 1):  # what is rare in a half says nothing there
         known = np.maximum(contexts[h], contexts[2 + h]) >= CONTEXTS
-        ratios.append(np.where(known, _ratios(n[2 + h] * known, n[h] * known, shared), 0.0))
+        ratios.append(np.where(known, _ratios(n[2 + h] * known, n[h] * known, shared), np.nan))
     model = Model(hashes, np.array(ratios))
     _calibrate(model, learning)
     return model
