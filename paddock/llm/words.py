@@ -152,5 +152,13 @@ def runs_of_words(words: np.ndarray, text: np.ndarray, k: int) -> tuple[np.ndarr
     return mix(h), at
 
 
+def hash_stretches(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words ``first`` up to ``end`` (exclusive) of each stretch; stretches may overlap."""
+    if not len(words):
+        return np.zeros(0, _U64)
+    sums = np.concatenate([np.zeros(1, _U64), np.cumsum(words * _powers(_BASE, len(words)), dtype=_U64)])
+    return mix((sums[end] - sums[first]) * _powers(_INVERSE, len(words))[first] + (end - first).astype(_U64))
+
+
 def as_long(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))

@@ -118,6 +118,16 @@ def test_repeats_stay_in_the_first_document(spark):
     assert tuple(got[2].removed[0])[:2] == (0, len(line))
 
 
+def test_short_lines_of_a_repeated_passage_go_too(spark):
+    passage = "Wash the rice.\nBoil it.\nAdd salt and a little oil.\nStir.\nServe it hot."
+    texts = ["Rice. " + passage + "\nEnjoy.", "Another recipe\n" + passage + "\nStir.", "Stir.\nServe it hot.", "No.\n" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
+    assert [got[i].text for i in (0, 2)] == [texts[0], texts[2]]
+    assert got[1].text.split() == ["Another", "recipe", "Stir."] and got[1].n_removed == 5 and got[1].repeats_of == [0]
+    assert got[3].text.split() == ["No."] * 8
+
+
 def test_secrets_known_and_random(spark):
     # Credentials made up for this test.
     texts = ['é password = "hunter2hunter2" end', "AKIA" + "Q1" * 8, "0f" * 20, "short token=abc", None, "7hG4kPz9QmX2vBt8LwR5nYc3JdF6sKa1" * 1]
