@@ -5,7 +5,8 @@ Three known forms are always reported: assignments to names such as
 strings go through tests of randomness for the encoding their characters
 suggest. The null hypothesis is ordinary text; strings are reported so that
 within each class of lengths the expected share of false findings, over the
-whole corpus, stays below ``FALSE_SHARE``.
+whole corpus, stays below ``FALSE_SHARE``. Strings without digits have classes
+of their own, as long words and joined names are among them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ _NEEDLES = [b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey",
 
 SHORTEST = 20
 FALSE_SHARE = 0.001
-#: Lower ends of the length classes.
+#: Lower ends of the length classes; the classes of strings without digits follow those of the others.
 LENGTHS = np.array([20, 28, 40, 64, 128])
+GROUPS = 2 * len(LENGTHS)
 #: p-values are kept as steps of a tenth of a decade, up to ``MOST``.
 STEPS, MOST = 10, 300
 #: Less likely strings than this are candidates.
@@ -65,8 +67,9 @@ def randomness(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """p-value of each byte span under the hypothesis that it is ordinary text.
 
     Small values mean that its characters are too even (chi-squared) and change
-    their kind too often (runs) for text. Strings whose neighbouring characters
-    are correlated, as in counters or repeated patterns, get 1.
+    their kind too often (runs) for text, or without digits mix both cases too
+    evenly. Strings whose neighbouring characters are correlated, as in counters
+    or repeated patterns, get 1.
     """
     if not len(start):
         return np.zeros(0)
@@ -85,6 +88,8 @@ def randomness(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
     inner = which[1:] == which[:-1]
     changes = np.bincount(which[1:][inner & (case[1:] != case[:-1]) & (case[1:] > 0) & (case[:-1] > 0)], minlength=len(n))
+    # Names joined from capitalised words change twice at each word; without digits the letters of the rarer case count.
+    changes = np.where(digits > 0, changes, np.minimum(upper, lower))
     expected = (n - 1) * _TEXT_CHANGES
     p_runs = _normal_below((expected - changes + 0.5) / np.sqrt(expected * (1 - _TEXT_CHANGES)))
     log = np.log(np.maximum(p_even, 1e-150)) + np.log(np.maximum(p_runs, 1e-150))
@@ -95,7 +100,7 @@ def randomness(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     off = value - mean[which]
     spread = np.bincount(which, off * off, minlength=len(n))
     serial = np.bincount(which[1:][inner], (off[1:] * off[:-1])[inner], minlength=len(n)) / np.maximum(spread, 1e-9)
-    random = (np.abs(serial) * np.sqrt(n) < 4) & (spread > 0) & (digits < n) & (digits > 0)
+    random = (np.abs(serial) * np.sqrt(n) < 4) & (spread > 0) & (digits < n)
     return np.where(random, np.minimum(p, 1), 1.0)
 
 
@@ -139,8 +144,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             far = runs.end - runs.start >= SHORTEST
             text, start, end = runs.text[far], runs.start[far], runs.end[far]
             p = randomness(piece.data, start, end)
-            group = np.searchsorted(LENGTHS, end - start, side="right") - 1
-            tests = np.zeros((piece.rows, len(LENGTHS)), np.int64)
+            digits = np.concatenate([[0], np.cumsum(_CASE[piece.data] == 3)])
+            group = np.searchsorted(LENGTHS, end - start, side="right") - 1 + len(LENGTHS) * (digits[start] == digits[end])
+            tests = np.zeros((piece.rows, GROUPS), np.int64)
             np.add.at(tests, (text, group), 1)
             for i in np.flatnonzero(p < CANDIDATE).tolist():
                 base = chars[piece.borders[text[i]]]
@@ -157,8 +163,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _limits(found: DataFrame) -> list[int]:
-    """By length class the least step that keeps the share of false findings (Benjamini and Hochberg)."""
-    tests = found.agg(*(F.coalesce(F.sum(F.col("tests")[g]), F.lit(0)) for g in range(len(LENGTHS)))).first()
+    """By class the least step that keeps the share of false findings (Benjamini and Hochberg)."""
+    tests = found.agg(*(F.coalesce(F.sum(F.col("tests")[g]), F.lit(0)) for g in range(GROUPS))).first()
     steps = found.select(F.explode("spans").alias("s")).where("s.kind = 3").groupBy("s.group", "s.step").count().collect()
     limits = []
     for g, total in enumerate(tests):

@@ -137,6 +137,13 @@ def test_secrets_known_and_random(spark):
     assert secrets.redact(spark.createDataFrame([(0, texts[0])], SCHEMA)).first().text == 'é <secret>" end'
 
 
+def test_random_keys_without_digits_are_secrets(spark):
+    # The key is made up for this test.
+    texts = ["key qWmZrTbXkLpVnHsYdGfJcRtQ end", "Donaudampfschifffahrtsgesellschaft", "call getElementsByTagNameAndClass here"]
+    frame = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    assert {r.doc_id: r.text for r in secrets.redact(frame).collect()} == {0: "key <secret> end", 1: texts[1], 2: texts[2]}
+
+
 def test_exact_personal_spans():
     # Contact and card details made up for this test.
     text = "a@b.c@d.e x.y@mail.example.org, 10.0.0.1.5 300.1.1.1, 4111 1111 1111 1111 +1 (555) 010-9999."
