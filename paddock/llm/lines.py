@@ -44,7 +44,8 @@ def line_key(line: Column) -> Column:
 def _frequent(lines: DataFrame) -> DataFrame:
     """First halves of the hashes of the most frequent lines, ``FREQUENT`` rows at most."""
     sketches = lines.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("g")).agg(F.expr(f"approx_top_k_accumulate(high, {TRACKED}) as s"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {TRACKED}), {FREQUENT}) as top"))
+    # Grouped, since Spark can't merge the sketch of a partition without rows.
+    top = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {TRACKED}), {FREQUENT}) as top"))
     return top.select(F.explode("top.item").alias("high"))
 
 
