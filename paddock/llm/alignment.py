@@ -14,6 +14,7 @@ pairs are sent to every task.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from paddock.sources.tables import read_table
 
 #: Bytes of text encoded at once.
 BATCH_BYTES = 1 << 20
+#: How byte-level vocabularies of this kind split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,15 +56,16 @@ class Tokenizers:
             return cls(a.read(), b.read())
 
     def open(self) -> Encoders:
+        """Both as encoders. The first vocabulary's ids must be in the order of its merges, which makes them ranks."""
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        a, b = Tokenizer.from_str(self.first), SentencePieceProcessor(model_proto=self.second)
-        a.encode_special_tokens = True  # their strings in a text are ordinary text
-        letters, known = _byte_letters(), a.get_vocab(with_added_tokens=True)
-        in_a, in_b = [b""] * (max(known.values()) + 1), []
-        for name, i in known.items():
-            in_a[i] = bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
+        from tiktoken import Encoding
+
+        letters, names = _byte_letters(), json.loads(self.first)["model"]["vocab"]
+        ranks = {bytes(letters[c] for c in name): i for name, i in names.items()}
+        a, b = Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_proto=self.second)
+        in_a, in_b = [b""] * (max(ranks.values()) + 1), []
+        for text, i in ranks.items():
+            in_a[i] = text
         for i in range(b.get_piece_size()):
             name = b.id_to_piece(i)
             in_b.append(bytes([int(name[3:5], 16)]) if b.is_byte(i) else name.replace("▁", " ").encode())
@@ -84,7 +88,7 @@ class Encoders:
         """Per tokenizer: ids of all texts, and where each text begins among them. Each text gets a leading space."""
         a, b = self.encoders
         out = []
-        for ids in ([e.ids for e in a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], b.encode(texts, num_threads=1)):
+        for ids in ([a.encode_ordinary(" " + t) for t in texts], b.encode(texts, num_threads=1)):
             borders = np.cumsum([0, *map(len, ids)])
             out.append((np.fromiter(chain.from_iterable(ids), np.int64, borders[-1]), borders))
         return out
