@@ -31,6 +31,8 @@ from paddock.sources.tables import read_table
 
 #: Bytes of text encoded at once.
 BATCH_BYTES = 1 << 20
+#: Rows whose links are rated at once.
+RATED_ROWS = 500
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -212,21 +214,25 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     a, b, n = (pairs[x].to_numpy() for x in "abn")
     most = np.zeros(b.max(initial=0) + 1, np.int64)
     np.maximum.at(most, b, n)
-    shared = docs.sparkSession.sparkContext.broadcast((a << 32 | b, n, n == most[b], twin))
+    keys, best = a << 32 | b, (n == most[b]).astype(np.int64)
+    # What a link between twins adds, by the first tokenizer's id.
+    at = np.minimum(np.searchsorted(keys, np.arange(len(twin)) << 32 | twin), max(len(keys) - 1, 0))
+    shared = docs.sparkSession.sparkContext.broadcast((keys, (best, n), (best[at], n[at]) if len(keys) else None))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, best, twin = shared.value
-        for batch in batches:
-            sums = np.zeros((3, len(batch)), np.int64)
-            plain, others = batch.column("plain"), batch.column("a")
-            ids = plain.flatten().to_numpy().astype(np.int64)
-            pairs = others.flatten().to_numpy().astype(np.int64) << 32 | batch.column("b").flatten().to_numpy()
-            for column, wanted in ((plain, ids << 32 | twin[ids]), (others, pairs)):
-                at = np.searchsorted(keys, wanted)
-                borders = column.offsets.to_numpy() - column.offsets[0].as_py()
-                for row, values in enumerate((np.ones(len(at), np.int64), best[at], counts[at])):
-                    sums[row] += np.diff(np.append(0, np.cumsum(values))[borders])
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), *map(pa.array, sums)], names=[*kept, "n_links", "n_best", "count_sum"])
+        keys, of_pairs, of_twins = shared.value
+        for whole in batches:
+            for first in range(0, len(whole), RATED_ROWS):
+                batch = whole.slice(first, RATED_ROWS)
+                plain, others = batch.column("plain"), batch.column("a")
+                pairs = others.flatten().to_numpy().astype(np.int64) << 32 | batch.column("b").flatten().to_numpy()
+                sums = np.zeros((3, len(batch)), np.int64)
+                for column, at, values in ((plain, plain.flatten().to_numpy(), of_twins), (others, np.searchsorted(keys, pairs), of_pairs)):
+                    borders = column.offsets.to_numpy() - column.offsets[0].as_py()
+                    sums[0] += np.diff(borders)
+                    for row in (0, 1) if len(at) else ():
+                        sums[row + 1] += np.diff(np.append(0, np.cumsum(values[row][at]))[borders])
+                yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), *map(pa.array, sums)], names=[*kept, "n_links", "n_best", "count_sum"])
 
     kept = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
     schema = ", ".join(f"{x} {links.schema[x].dataType.simpleString()}" for x in kept) + ", n_links long, n_best long, count_sum long"
