@@ -3,16 +3,19 @@ extra columns named like its own, and an empty table."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import decontaminate, language, passages, personal, quality, secrets, similar, tokens, toxicity
+from paddock.llm import alignment, decontaminate, language, lines, passages, personal, quality, secrets, similar, tokens, toxicity
 
 TEXT = "the river runs past nine old mills and a stone bridge where herons wait for small fish " * 3
 ROWS = [
     (1, TEXT, "en"), (1, TEXT, "en"), (2, None, None), (None, TEXT, "de"), (None, None, None),
     (3, "", "en"), (4, TEXT + " x" * 100_000, "de"), (5, TEXT.upper(), "de"),
 ]
+TOKENIZERS = alignment.Tokenizers.load(*(os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
 
 
 def scored(docs):
@@ -36,6 +39,8 @@ OPERATORS = {
     "near duplicates": similar.near_duplicates,
     "language": lambda docs: language.identify(docs, language.Parser.learn(language.labelled_samples(docs))),
     "repeats": passages.without_repeats,
+    "lines": lambda docs: lines.apply_bitmaps(docs, lines.keep_bitmaps(docs)),
+    "alignment": lambda docs: alignment.align(docs, TOKENIZERS),
 }
 
 
