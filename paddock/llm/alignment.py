@@ -13,6 +13,7 @@ pairs are sent to every task.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -45,7 +46,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@dataclass
+@dataclass(frozen=True)
 class Tokenizers:
     """A byte-level tokenizer (``first``) and a SentencePiece one (``second``) as the contents of their files."""
 
@@ -57,8 +58,9 @@ class Tokenizers:
         with open(first, encoding="utf-8") as a, open(second, "rb") as b:
             return cls(a.read(), b.read())
 
+    @functools.lru_cache(1)
     def open(self) -> Encoders:
-        """Both as encoders. The first vocabulary's ids must be in the order of its merges, which makes them ranks."""
+        """Both as encoders, kept for a process's later tasks. The first vocabulary's ids must be in the order of its merges, which makes them ranks."""
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
