@@ -26,9 +26,8 @@ FORMAT = "paged_results_api"
 SCHEMA = "request_url string, request_offset bigint, page_limit int, fetched_at timestamp_ntz, http_status int, content_type string, body string"
 
 
-def register(spark: SparkSession) -> str:
-    """Register the paged API source with the session; returns its format name."""
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+def fetcher():
+    """The function that requests one page; made here so that it travels by value."""
 
     def fetch(url: str, timeout_s: float):
         import datetime as dt
@@ -46,6 +45,15 @@ def register(spark: SparkSession) -> str:
             body = err.read().decode("utf-8", errors="replace")
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, ctype, body
 
+    return fetch
+
+
+def register(spark: SparkSession) -> str:
+    """Register the paged API source with the session; returns its format name."""
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    fetch = fetcher()
+
     class Offsets(InputPartition):
         def __init__(self, offsets):
             super().__init__(offsets)
@@ -127,3 +135,38 @@ def read_pages(
     if offsets is not None:
         reader = reader.option("offsets", ",".join(str(o) for o in offsets))
     return reader.load()
+
+
+def fetch_pages(
+    requests: DataFrame,
+    url_template: str,
+    page_size: int = 1000,
+    partitions: int = 8,
+    pause_s: float = 1.0,
+    timeout_s: float = 30.0,
+) -> DataFrame:
+    """Request one page for each row of ``requests`` (series, request_offset).
+
+    ``url_template`` has ``{series}``, ``{offset}`` and ``{limit}`` placeholders. Returns
+    the responses as landed, with their series. The requests are split among
+    ``partitions`` tasks, which together make one request per ``pause_s`` seconds.
+    """
+    fetch, wait = fetcher(), pause_s * partitions
+
+    def run(batches):
+        import time
+
+        import pandas as pd
+
+        for batch in batches:
+            rows = []
+            for series, offset in zip(batch["series"], batch["request_offset"]):
+                url = url_template.format(series=series, offset=offset, limit=page_size)
+                fetched_at, status, kind, body = fetch(url, timeout_s)
+                rows.append((series, url, offset, page_size, fetched_at, status, kind, body))
+                time.sleep(wait)
+            yield pd.DataFrame(rows, columns=names)
+
+    schema = f"series string, {SCHEMA}"
+    names = [column.split()[0] for column in schema.split(", ")]
+    return requests.select("series", "request_offset").repartition(partitions).mapInPandas(run, schema)
