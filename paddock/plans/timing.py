@@ -18,7 +18,8 @@ from paddock.sources.tables import LAP_TIMES, QUALIFYING_RESULTS, read_table, sn
 SESSIONS = ["q3_millis", "q2_millis", "q1_millis"]  # last first
 
 
-def _laps(spark: SparkSession, root: str) -> DataFrame:
+def race_laps(spark: SparkSession, root: str) -> DataFrame:
+    """All laps with repeated lines counted once, dealt out by race."""
     laps = read_table(spark, root, LAP_TIMES).select(*RACE_KEY, "driver_id", "lap", "millis")
     return laps.repartition(*RACE_KEY).distinct()
 
@@ -76,7 +77,7 @@ def race_pace(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> Dat
     The median shrugs off pit stops and safety-car laps, so a driver whose pace
     rank is better than the finish lost places by something else.
     """
-    pace = _laps(spark, root).groupBy(*RACE_KEY, "driver_id").agg(
+    pace = race_laps(spark, root).groupBy(*RACE_KEY, "driver_id").agg(
         F.count("*").alias("laps_timed"), F.median("millis").alias("median_millis")
     )
     race = Window.partitionBy(*RACE_KEY)
@@ -110,7 +111,7 @@ def race_lead_history(spark: SparkSession, root: str) -> DataFrame:
     ends a spell.
     """
     driver = Window.partitionBy(*RACE_KEY, "driver_id").orderBy("lap")
-    elapsed = _laps(spark, root).where("lap >= 1").select(
+    elapsed = race_laps(spark, root).where("lap >= 1").select(
         *RACE_KEY, "driver_id", "lap",
         F.sum("millis").over(driver).alias("elapsed"),
         F.row_number().over(driver).alias("laps_so_far"),
