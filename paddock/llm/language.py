@@ -70,7 +70,9 @@ class Parser:
         points = np.frombuffer(piece.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
         borders = np.concatenate([[0], np.cumsum(_STARTS[piece.data])])[piece.borders]
         coded = self.codes[np.minimum(points, 0xFFFF)]
-        coded[points > 0xFFFF] = _RARE
+        if len(high := np.flatnonzero(points > 0xFFFF)):
+            kinds, which = np.unique(points[high], return_inverse=True)
+            coded[high] = np.array([_RARE if chr(c).isalpha() else _BREAK for c in kinds.tolist()], coded.dtype)[which]
         keep = coded != _BREAK
         letters = np.diff(np.concatenate([[0], np.cumsum(keep)])[borders])
         keep[1:] |= coded[:-1] != _BREAK
@@ -173,11 +175,22 @@ def labelled_samples(docs: DataFrame) -> dict[str, str]:
         .toPandas()["mark"]
     )
     share = SAMPLE_CHARS // SAMPLE_DOCS * 4
-    rows = labelled.where(mark.isin([int(m) for m in chosen])).select("lang", F.substring("text", 1, share)).collect()
-    samples: dict[str, str] = {}
-    for lang, text in sorted((str(r[0]), r[1] or "") for r in rows):
-        samples[lang] = (samples.get(lang, "") + "\n" + text)[:SAMPLE_CHARS]
-    return samples
+    rows = labelled.where(mark.isin([int(m) for m in chosen])).select("lang", mark.alias("mark"), F.substring("text", 1, SAMPLE_CHARS)).collect()
+    texts: dict[str, dict[str, int]] = {}
+    for lang, order, text in rows:
+        if text:  # copies of a text are one
+            found = texts.setdefault(str(lang), {})
+            found[text] = min(order, found.get(text, order))
+    return {lang: _equal_parts(sorted(found, key=found.get)) for lang, found in sorted(texts.items())}
+
+
+def _equal_parts(texts: list[str]) -> str:
+    """The beginnings of all texts, ``SAMPLE_CHARS`` together; room that short ones leave goes to the others."""
+    left, sizes = SAMPLE_CHARS, {}
+    for k, i in enumerate(sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        sizes[i] = min(len(texts[i]) + 1, left // (len(texts) - k))
+        left -= sizes[i]
+    return "".join(("\n" + text)[: sizes[i]] for i, text in enumerate(texts))
 
 
 def identify(docs: DataFrame, parser: Parser) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from paddock.operators.storage import scratch_path
 from paddock.sources.tables import read_table
 
-#: Pages in one archive file at most.
-FILE_RECORDS = 2_000
+#: Pages and bytes in one archive file at most: a file is read as one value.
+FILE_RECORDS, FILE_BYTES = 2_000, 1 << 30
 _FEED = 1 << 16
 _BEGIN = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _RECORD = "file string, offset long, length long, gap string, page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string"
@@ -59,8 +59,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``page_id``, ``url``, ``html`` as archives into the folder ``path``.
 
     A null html is an empty payload. Repeated rows of the page that holds a
-    payload are all responses.
+    payload are all responses. Files have fewer pages where the largest page asks for it.
     """
+    largest = pages.agg(F.max(F.octet_length(F.col("html").cast("string"))), F.max(F.octet_length(F.col("url").cast("string")))).first()
+    records = max(1, min(FILE_RECORDS, FILE_BYTES // (1000 + sum(n or 0 for n in largest))))
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
@@ -78,7 +80,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     members = pages.join(firsts.hint("merge"), "digest").select("page_id", "url", "payload", "first").mapInArrow(run, "member binary")
     # Text files hold any bytes; that last zero byte is written as the line's end.
     writer = members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0")
-    writer.option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    writer.option("maxRecordsPerFile", records).text(path)
 
 
 def _member(content: memoryview, at: int) -> tuple[bytes, int]:
@@ -94,10 +96,15 @@ def _member(content: memoryview, at: int) -> tuple[bytes, int]:
 
 def _parse(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     """The record that begins at ``at`` and where it ends; ValueError if any check fails."""
-    head = bytes(data[at : at + _FEED])
-    end = head.find(b"\r\n\r\n")
-    if not re.match(rb"WARC/1\.[01]\r\n", head) or end < 0:
+    size = _FEED
+    head = bytes(data[at : at + size])
+    if not re.match(rb"WARC/1\.[01]\r\n", head):
         raise ValueError("no record")
+    while (end := head.find(b"\r\n\r\n")) < 0:  # a long address
+        if at + size >= len(data):
+            raise ValueError("no record")
+        size *= 4
+        head = bytes(data[at : at + size])
     fields = dict(re.findall(r"(?m)^([\w-]+):[ \t]*(.*?)\r?$", head[:end].decode("utf-8", "replace")))
     if not fields.get("Content-Length", "").isdigit():
         raise ValueError("no length")

@@ -169,6 +169,34 @@ def test_archives_round_trip_and_salvage(spark):
     assert (found[1]["offset"], found[1]["length"]) == (len(members[0]), len(members[1]))
 
 
+def test_archives_keep_odd_pages(spark):
+    # Pages made up for this test: long addresses and texts, repeated rows, nulls, a column too many.
+    rows = [(1, "https://x.example/" + "a" * 300_000, "one", 1), (2, None, "long " * 100_000, 2), (3, "u", None, 3), (3, "u", None, 3), (None, "u", "lost id", 4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, gap int")
+    path = warc.scratch_path(spark, "odd-archives")
+    warc.write_archives(pages, path)
+    found = warc.read_archives(spark, path).collect()
+    assert sorted((r.page_id or "", r.payload_bytes) for r in found) == [("", 7), ("1", 3), ("2", 500_000), ("3", 0), ("3", 0)]
+    assert {r.page_id: r.url for r in found}["1"] == rows[0][1] and all(r.gap is None for r in found)
+    warc.write_archives(pages.limit(0), path + "-empty")
+    assert warc.read_archives(spark, path + "-empty").count() == 0
+
+
+def test_texts_without_letters_have_no_language(spark):
+    samples = {"aa": "some ordinary words of one language", "bb": "outras palavras, doutra lingua"}
+    frame = spark.createDataFrame([(1, "🎉 😀!"), (2, "12 + 3"), (3, "𠀀𠀁")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(frame, language.Parser.learn(samples)).collect()}
+    assert found[1] == found[2] == language.UNKNOWN != found[3]
+
+
+def test_every_drawn_text_adds_to_a_language(spark):
+    texts = [f"{chr(97 + i)}{i:02d} " * (5 if i % 2 else 2000) for i in range(20)]
+    rows = [(i, t, "aa") for i, t in enumerate(texts)]
+    sample = language.labelled_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["aa"]
+    learned = [t for i, t in enumerate(texts) if t[:4] in sample]
+    assert len(sample) <= language.SAMPLE_CHARS and len(learned) > 10 and all(t in sample for t in learned if len(t) < 100)
+
+
 def test_tokens_restore_every_text(docs, rows):
     got = {r.doc_id: r for r in tokens.encode(docs, tokens.Vocabulary.load(tokens.default_model())).collect()}
     assert all(r.restored for r in got.values()) and len(got) == len(rows)
