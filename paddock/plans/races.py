@@ -170,8 +170,8 @@ def race_classification(
 ) -> DataFrame:
     """Full classification of one race, sorted by position.
 
-    Without a race given, the month's latest race (greatest season, round,
-    series) is reported; it is found by an aggregate joined back as one row.
+    Of the races that have the given series, season and round, the latest is reported
+    (greatest season, round, series); it is found by an aggregate joined back as one row.
     """
     r = month_results(
         spark,
@@ -190,17 +190,13 @@ def race_classification(
             "points",
         ],
     )
-    if series is None or season is None or round is None:
-        latest = r.agg(F.max(F.struct("season", "round", "series")).alias("m")).select(
-            F.col("m.series").alias("series"),
-            F.col("m.season").alias("season"),
-            F.col("m.round").alias("round"),
-        )
-        chosen = r.join(F.broadcast(latest), RACE_KEY)
-    else:
-        chosen = r.where(
-            (F.col("series") == series) & (F.col("season") == season) & (F.col("round") == round)
-        )
+    named = {"series": series, "season": season, "round": round}
+    named = {c: value for c, value in named.items() if value is not None}
+    races = month_values(spark, root, month, RACE_KEY)
+    for c, value in named.items():
+        races, r = races.where(F.col(c) == value), r.where(F.col(c) == value)
+    latest = races.agg(F.max(F.struct("season", "round", "series")).alias("m")).select("m.*")
+    chosen = r if len(named) == len(RACE_KEY) else r.join(F.broadcast(latest), RACE_KEY)
     return chosen.select(
         "position",
         "position_text",

@@ -53,6 +53,11 @@ def test_race_classification_of_a_chosen_race(spark, odd):
     positions = [row["position"] for row in one]
     assert positions == sorted(positions)
     assert r.race_classification(spark, odd, series="none", season=1, round=1).count() == 0
+    # Each part counts by itself: the last round of that season.
+    last = spark.read.parquet(f"{odd}/result_snapshots.parquet").where("snapshot_month = '2026-12' and series = 'gp0000' and season = 2000")
+    number = last.selectExpr("max(round)").first()[0]
+    part = r.race_classification(spark, odd, series="gp0000", season=2000).collect()
+    assert part == r.race_classification(spark, odd, series="gp0000", season=2000, round=number).collect() != one
 
 
 def test_gap_to_leader_with_penalties_matches_sql(spark, compare, odd, tmp_path):

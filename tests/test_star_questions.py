@@ -44,3 +44,22 @@ def test_an_empty_month_is_an_error_and_keeps_the_old_one(spark, odd, tmp_path):
     with pytest.raises(ValueError):
         write_month(rows.where("false"), str(tmp_path / "store"), "2026-12")
     assert spark.read.parquet(str(tmp_path / "store")).count() == rows.count()
+
+
+def test_questions_in_sql_over_views_and_saved_tables(spark, odd, tmp_path):
+    refresh.refresh_warehouse(spark, odd, target=str(tmp_path / "star"))
+    star = star_questions.published_star(spark, str(tmp_path / "star"))
+    expected = {tuple(r) for r in star_questions.driver_wins(star).collect()}
+    star_questions.register_star_views(star, "view_")
+    names = star_questions.save_star_tables({f"saved_{name}": rows for name, rows in star.items()}, str(tmp_path / "saved"))
+    try:
+        for prefix in ("view_", "saved_"):
+            rows = spark.sql(f"""
+                SELECT driver_name, count(*) FROM {prefix}fact_result JOIN {prefix}dim_driver USING (driver_key)
+                WHERE position = 1 GROUP BY driver_name""")
+            assert {tuple(r) for r in rows.collect()} == expected
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
+        for name in star:
+            spark.catalog.dropTempView(f"view_{name}")
