@@ -209,17 +209,19 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return index.select("segment", "docs", "borders").mapInArrow(run, f"segment long, row int, doc_id {kind}, n_words long")
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop: int = 0) -> DataFrame:
     """How much of every document repeats benchmark items.
 
     One row per document row: doc_id, n_words, n_hit (words inside windows that
-    occur), n_items, items_sha256 (of the sorted, comma-joined item ids) and
-    contaminated (at least a twentieth of the words are hit). Documents and items
+    occur), n_items, items_sha256 (of the sorted, comma-joined item ids),
+    contaminated (at least a twentieth of the words are hit) and n_near: further items of which
+    a window occurs with its words up to ``slop`` places away, as after a word was added or
+    left out. Documents and items
     without words match nothing; items without an id count as hits but aren't
     listed; items that share an id count once.
     """
     index = build_index(docs)
-    found = find_items(index, items, width)
+    found = find_items(index, items, width, slop)
     # Words covered by stretches: each adds what lies beyond the furthest end before it.
     before = Window.partitionBy("segment", "row").orderBy("first_word", "end_word").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end_word") - F.greatest("first_word", F.coalesce(F.max("end_word").over(before), F.lit(0))))
@@ -229,11 +231,13 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
         .groupBy("segment", "row")
         .agg(F.sum("covered").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
     )
+    near = found.where("not exact").groupBy("segment", "row").agg(F.collect_set("item_id").alias("near"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    ids = F.coalesce("items", F.array().cast("array<string>"))
+    ids, near_ids = (F.coalesce(c, F.array().cast("array<string>")) for c in ("items", "near"))
     return (
         indexed_documents(index)
         .join(hits, ["segment", "row"], "left")
+        .join(near, ["segment", "row"], "left")
         .select(
             "doc_id",
             "n_words",
@@ -241,10 +245,11 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
             F.size(ids).cast("long").alias("n_items"),
             F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
             ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+            F.size(F.array_except(near_ids, ids)).cast("long").alias("n_near"),
         )
     )
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """``contamination`` of the ``documents`` table by the ``benchmark`` table."""
-    return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    """``contamination`` of the ``documents`` table by the ``benchmark`` table, with near matches."""
+    return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), slop=1)

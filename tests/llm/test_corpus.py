@@ -80,7 +80,16 @@ def test_contamination_matches_window_search(spark, docs, rows):
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         expected[i] = (len(w), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(w))
     got = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert {r[0]: tuple(r)[1:] for r in got.collect()} == expected
+    assert {r[0]: tuple(r)[1:6] for r in got.collect()} == expected
+    with_near = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), slop=1)
+    assert {r[0]: tuple(r)[1:6] for r in with_near.collect()} == expected
+
+
+def test_items_with_a_word_added_are_near(spark):
+    docs = spark.createDataFrame([(1, "so a b c x d e on"), (2, "a b c d e"), (3, "e d c b a")], SCHEMA)
+    items = spark.createDataFrame([("i", "a b c d e")], "item_id string, text string")
+    got = decontaminate.contamination(docs, items, slop=1).collect()
+    assert {r.doc_id: (r.n_items, r.n_near) for r in got} == {1: (0, 1), 2: (1, 0), 3: (0, 0)}
 
 
 def test_near_phrases_allow_shifted_words(spark):
