@@ -145,7 +145,8 @@ def find_items(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: in
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for r in batch.to_pylist():
+                for i in range(len(batch)):
+                    r = batch.slice(i, 1).to_pylist()[0]
                     borders, heads, positions = (np.frombuffer(r[k], np.int32) for k in ("borders", "heads", "positions"))
                     which, start, exact = _search(shared.value, borders, np.frombuffer(r["terms"], np.uint64), heads, positions, slop)
                     yield _stretches(r["segment"], shared.value, borders, which, start, exact)
