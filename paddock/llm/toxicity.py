@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ TOXIC_PART = 0.03
 FAINT = 0.05
 #: Weights sent to every task at most; 16 bytes each.
 SENT_WEIGHTS = 1_000_000
-#: Bits that tell which pairs may have a joined weight.
+#: Bits (as a power of 2) that tell before a join which rows may have a partner. The more rows
+#: there are on the other side, the fewer are sorted out; what remains is joined exactly.
 FILTER_BITS = 26
 #: Labelled texts that the final scale is fitted on, at most about so many.
 CALIBRATION_ROWS = 20_000
@@ -86,7 +88,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def count_pairs(learning: DataFrame) -> DataFrame:
     """A row per pair: ``before``, ``unit``, and occurrences by class (o, t) and model."""
     counted = learning.select("toxic", "half", "text").mapInArrow(_class_counts, "pair long, group int, n long")
-    sums = counted.groupBy("pair").agg(*(F.expr(f"sum(if(group = {g}, n, 0)) as n{g}") for g in range(4)))
+    sums = staged(counted.groupBy("pair").agg(*(F.expr(f"sum(if(group = {g}, n, 0)) as n{g}") for g in range(4))), "toxicity-pairs")
     by_model = [
         f"{' + '.join(f'n{first + half}' for half in halves)} as {kind}_{model}"
         for model, halves in zip(MODELS, ((0, 1), (0,), (1,)))
@@ -155,6 +157,25 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = _slot(keys)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits set for each value of the column ``key``; their number is fixed."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = _slot(np.asarray(batch.column("key")).view(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(slot >> 6), pa.array(np.int64(1) << (slot & 63))], names=["part", "bits"])
+
+    found = keys.mapInArrow(slots, "part long, bits long").groupBy("part").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[found["part"].to_numpy(np.int64)] = found["bits"]
+    return bits.view(np.uint8)
+
+
 def _split(weights: DataFrame, sent: int) -> Model:
     """Send the most frequent weights, at most ``sent``, and leave the others to a join."""
     sizes = weights.groupBy(F.expr("cast(log2(n) * 4 as int) as size")).count().orderBy(F.desc("size")).collect()
@@ -170,16 +191,7 @@ def _split(weights: DataFrame, sent: int) -> Model:
     model = Model(None, keys[order], top[list(MODELS)].to_numpy(np.float32)[order].T, np.zeros(0, np.uint8))
     if sum(count for _, count in sizes) > len(keys):
         model.joined = weights.where(~often)
-
-        def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slot = _slot(np.asarray(batch.column("key")).view(np.uint64)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(slot >> 6), pa.array(np.int64(1) << (slot & 63))], names=["part", "bits"])
-
-        found = model.joined.select("key").mapInArrow(slots, "part long, bits long").groupBy("part").agg(F.bit_or("bits").alias("bits")).toPandas()
-        bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-        bits[found["part"].to_numpy(np.int64)] = found["bits"]
-        model.maybe = bits.view(np.uint8)
+        model.maybe = _filter(model.joined.select("key"))
     return model
 
 
@@ -202,8 +214,7 @@ def compare(docs: DataFrame, model: Model) -> DataFrame:
                         hit = np.flatnonzero(keys[at] == key)
                         x += np.bincount(text[hit], weights[mine[text[hit]], at[hit]], minlength=piece.rows)
                     if len(maybe):
-                        slot = _slot(key)
-                        hit = np.flatnonzero(maybe[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                        hit = np.flatnonzero(_may_hold(maybe, key))
                         open_.append((text[hit], key[hit]))
                 rows, left = (np.concatenate(c) for c in zip(*open_)) if open_ else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
                 order = np.argsort(rows, kind="stable")
@@ -234,24 +245,31 @@ def learn(docs: DataFrame, labels: DataFrame, sent: int = SENT_WEIGHTS) -> Model
     near 0, without any ordinary one near 1, and near 0 without labels. Other
     columns are ignored.
     """
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    marks = labels.where("toxic is not null").where(~held_out())
+    marks = staged(marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "toxicity-labels")
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    bits = docs.sparkSession.sparkContext.broadcast(_filter(marks.select(key.alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def labelled(keys: pd.Series) -> pd.Series:
+        return pd.Series(_may_hold(bits.value, keys.to_numpy(np.int64).view(np.uint64)))
+
     # Labels grow with the documents, so they are never broadcast.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    learning = docs.where(~held_out()).join(marks.hint("merge"), "doc_id").select("doc_id", "toxic", half, "text")
-    learning = staged(learning, "labelled")
-    weights = staged(weigh(staged(count_pairs(learning), "toxicity-pairs")), "toxicity-weights")
-    model = _split(weights, sent)
-    _calibrate(model, learning)
+    own = docs.select("doc_id", "text").where(~held_out()).where(labelled(key))
+    learning = own.join(marks.hint("merge"), "doc_id").select("doc_id", "toxic", half, "text")
+    model = _split(staged(weigh(count_pairs(learning)), "toxicity-weights"), sent)
+    part = min(CALIBRATION_ROWS / max(marks.count(), 1), 1)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(part * (1 << 20))
+    _calibrate(model, learning.where(drawn))
     return model
 
 
-def _calibrate(model: Model, learning: DataFrame) -> None:
+def _calibrate(model: Model, sample: DataFrame) -> None:
     """Set the score of 0.5 where precision and recall are best balanced.
 
     The texts for this are scored by the other half's counts, as new texts would be.
     """
-    part = CALIBRATION_ROWS / max(learning.count(), 1)
-    sample = learning.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(min(part, 1) * (1 << 20)))
     rows = compare(sample.select("toxic", (2 - F.col("half")).alias("model"), "text"), model).toPandas()
     x, y = rows["x"].to_numpy(float), rows["toxic"].to_numpy(float)
     order = np.argsort(-x, kind="stable")
