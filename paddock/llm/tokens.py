@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 from paddock.llm.words import CODES_EXACT, Piece, hash_spans, mix, pieces, _powers
 from paddock.sources.tables import read_table
 
-#: Longer words are cut into parts of so many bytes, each encoded by itself.
-LONGEST_WORD = 256
 #: Bytes of text encoded at once.
 BATCH_BYTES = 4 << 20
-#: Words of up to so many bytes advance together, byte by byte.
-_GROUPS = (12, 24, 64, LONGEST_WORD)
+#: Words of up to so many bytes advance together, byte by byte; longer ones one at a time.
+_GROUPS = (12, 24, 64, 256)
 _FILTER_BITS = 20
 _SPACE, _LINE = 0x20, 0x0A
 #: Taken off for every piece: fewer pieces win, and among equally many the scores decide.
@@ -95,10 +93,6 @@ class Vocabulary:
         begins[borders[:-1][full]] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))[: len(start)]
-        if (long := end - start > LONGEST_WORD).any():
-            more = [np.arange(a, b, LONGEST_WORD) for a, b in zip(start[long], end[long])]
-            start = np.sort(np.concatenate([start[~long], *more]))
-            end = np.append(start[1:], len(data))
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(piece.rows + 1, np.int64)
         _, first, which = np.unique(hash_spans(data, start, end, CODES_EXACT), return_index=True, return_inverse=True)
@@ -145,10 +139,44 @@ class Vocabulary:
                 out.append((mine[row], place, chosen[place, row]))
                 place = place - back[place, row]
                 row, place = row[place > 0], place[place > 0]
+        for i in np.flatnonzero(length > _GROUPS[-1]):
+            place, token = self._long_word(data[start[i] : end[i]])
+            out.append((np.full(len(place), i), place, token))
         word, place, token = (np.concatenate(x) for x in zip(*out))
         order = np.lexsort((place, word))
         return token[order], np.searchsorted(word[order], np.arange(len(start) + 1))
 
+    def _long_word(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece of one word ends, last first, and its id.
+
+        All pieces inside the word are looked up at once, so that only the
+        choice between them goes from byte to byte.
+        """
+        n, found = len(text), []
+        for k in self.lengths[self.lengths <= n].tolist():
+            first = np.arange(n - k + 1)
+            key = hash_spans(text, first, first + k, CODES_EXACT)
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = np.flatnonzero(self.keys[at] == key)
+            found.append((known + k, np.full(len(known), k), at[known]))
+        end, size, at = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((size, end))
+        heads = np.searchsorted(end[order], np.arange(n + 2)).tolist()
+        size, ids, scores = size[order].tolist(), self.ids[at[order]].tolist(), self.scores[at[order]].tolist()
+        best, back, chosen = [0.0] * (n + 1), [1] * (n + 1), [0, *self.bytes_[text].tolist()]
+        for e in range(1, n + 1):
+            top = best[e - 1] + _BYTE_SCORE
+            for i in range(heads[e], heads[e + 1]):
+                total = best[e - size[i]] + scores[i]
+                if total > top:
+                    top, back[e], chosen[e] = total, size[i], ids[i]
+            best[e] = top
+        places, e = [], n
+        while e:
+            places.append(e)
+            e -= back[e]
+        return np.array(places), np.array([chosen[e] for e in places], np.int32)
+
     def decode(self, tokens: list[int]) -> str:
         """The text that was encoded."""
         return b"".join([self.text[t] for t in tokens])[1:].decode("utf-8", "replace")

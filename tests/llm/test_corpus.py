@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paddock.llm import decontaminate, language, passages, personal, quality, secrets, similar, tokens, toxicity, warc
@@ -212,6 +213,29 @@ def test_tokens_restore_every_text(docs, rows):
     assert got[dict((t, i) for i, t in rows)[""]].n_tokens == 0
 
 
+def test_words_of_any_length_are_cut_as_a_plain_search_cuts_them():
+    vocabulary = tokens.Vocabulary.load(tokens.default_model())
+    pieces = {vocabulary.text[i]: (s, i) for i, s in zip(vocabulary.ids.tolist(), vocabulary.scores.tolist())}
+    longest = int(vocabulary.lengths.max())
+
+    def plain(word):
+        best = [(0.0, [])]
+        for e in range(1, len(word) + 1):
+            ways = [(best[e - 1][0] + tokens._BYTE_SCORE, best[e - 1][1] + [int(vocabulary.bytes_[word[e - 1]])])]
+            for k in range(1, min(e, longest) + 1):
+                if word[e - k : e] in pieces:
+                    score, i = pieces[word[e - k : e]]
+                    ways.append((best[e - k][0] + score, best[e - k][1] + [i]))
+            best.append(max(ways, key=lambda way: way[0]))
+        return best[-1][1]
+
+    draw = random.Random(2)
+    words = ["".join(draw.choice("etaoinshrdlu") for _ in range(n)) for n in (5, 40, 255, 256, 800)] + ["漢字かな交じり文" * 40, "a" * 1000]
+    for word in words:
+        [piece] = tokens.pieces(pa.array([word]))
+        assert vocabulary.encode(piece)[0].tolist() == plain(b" " + word.encode())
+
+
 def test_languages_and_toxicity_of_held_out_texts(spark):
     draw = random.Random(3)
     vocabulary = {"aa": ["tolo", "misa", "rupe", "kalo"], "bb": ["shrind", "growth", "plunk", "wharf"]}
