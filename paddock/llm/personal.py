@@ -101,8 +101,25 @@ def _varied(text: str, spans: list[tuple[int, int, int]], random: np.random.Gene
     return "".join([*parts, text[at:]]), out
 
 
-def train_tagger(texts: list[str]) -> Tagger:
-    """Learn from the well-formed spans of some texts, half of them rewritten, and from the digits around them."""
+def well_formed(kind: int, span: str) -> bool:
+    """Whether a span, however it is written, can be of its kind: its digits have to fit."""
+    digits = "".join(c for c in span if "0" <= c <= "9")
+    if kind == 0:
+        name, _, domain = span.partition("@")
+        return bool(name.strip()) and "." in domain.strip(" .")
+    if kind == 1:
+        parts = re.findall("[0-9]+", span)
+        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+    if kind == 2:
+        return 13 <= len(digits) <= 19 and _luhn(digits)
+    return span.startswith(("+", "00")) and 9 <= len(digits.removeprefix("00")) <= 15
+
+
+def train_tagger(texts: list[str]) -> Tagger | None:
+    """Learn from the well-formed spans of some texts, half of them rewritten, and from the digits around them.
+
+    None if the texts hold no such span: there is nothing to learn from then.
+    """
     random, codes, tags = np.random.default_rng(7), [], []
     for text in texts:
         text, spans = _varied(text, exact_spans(text), random)
@@ -114,14 +131,17 @@ def train_tagger(texts: list[str]) -> Tagger:
             begins = begins + random.integers(-8, 8, len(begins))
             codes.append(_cut(points, begins, 0x20))
             tags.append(_cut(marks, begins, 0))
+    if not any(t.any() for t in tags):
+        return None
     tagger = Tagger(129, len(KINDS) + 1)
-    if codes:
-        tagger.train(np.concatenate(codes)[:6000], np.concatenate(tags)[:6000], ROUNDS)
+    tagger.train(np.concatenate(codes)[:6000], np.concatenate(tags)[:6000], ROUNDS)
     return tagger
 
 
-def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
-    """Kind, begin and end of the spans that the tagger finds in each text."""
+def tagged_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int, int, int]]]:
+    """Kind, begin and end of the spans that the tagger finds in each text and that can be of their kind."""
+    if tagger is None:
+        return [[] for _ in texts]
     codes = [_codes(t) for t in texts]
     begins = [_windows(c) for c in codes]
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -151,12 +171,12 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
                 a += 1
             while a < b and texts[i][b - 1].isspace():
                 b -= 1
-            if b - a >= SHORTEST and whole[a] and re.search("[0-9@]", texts[i][a:b]):
+            if b - a >= SHORTEST and whole[a] and well_formed(int(whole[a]) - 1, texts[i][a:b]):
                 out[i].append((int(whole[a]) - 1, a, b))
     return out
 
 
-def find_personal(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_personal(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """doc_id and ``spans`` (kind, begin, end, exact; characters, end exclusive) of every row.
 
     Exact spans always stay; tagged ones are added where they touch no exact one.
