@@ -92,6 +92,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     # ``after`` is where the first equal passage of the same text ends, 0 for that one itself.
     found = staged(columns.mapInArrow(run, f"passage long, doc_id {kind}, begin int, end int, after int"), "passages")
     keepers = found.groupBy("passage").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Joined as a stored table, so that Spark can broadcast it if small and split very common passages otherwise.
+    keepers = staged(keepers, "keepers")
     # A passage that overlaps its first copy in the same text must leave that copy whole.
     begin = F.expr("if(doc_id > kept_in, begin, greatest(begin, after))").alias("begin")
     return found.join(keepers, "passage").where("after > 0 or doc_id > kept_in").select("doc_id", begin, "end", "kept_in")
