@@ -254,7 +254,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     known = sized.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     known = known.where("n_shingles > 0")
-    smallest = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that Spark can broadcast it if small and split very large components otherwise.
+    smallest = staged(known.groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest")
     return (
         known.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
         .union(sized.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
