@@ -1,14 +1,14 @@
 """Quality rules applied as a short-circuit cascade.
 
-Every document gets five exact counts. The rules that decide on it run in
-order of rejections per second, measured on a small sample first: a rule sees
-only the documents that all earlier rules passed. The order changes the cost,
-never the verdict, because a document is kept only if every rule passes it.
+The rules run in order of rejections per cost, both measured on a small sample
+first: a rule sees only the documents that all earlier rules passed, and counts
+are made only for those. The order changes the cost, never the verdict, because
+a document is kept only if every rule passes it. ``only_good`` filters a table
+this way; ``judge`` reports five exact counts and a verdict for every document.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -37,6 +37,8 @@ class Texts:
     piece: Piece
     words: Words
     made: dict[str, np.ndarray] = field(default_factory=dict)
+    #: Array elements that counts have gone through so far; sorts count once per halving.
+    work: int = 0
 
     @classmethod
     def of(cls, piece: Piece) -> Texts:
@@ -64,10 +66,17 @@ class Texts:
 
     def bytes_in(self, table: np.ndarray) -> np.ndarray:
         """Bytes of each text that are in the table."""
+        self.work += len(self.piece.data)
         sums = np.concatenate([[0], np.cumsum(table[self.piece.data])])
         return np.diff(sums[self.piece.borders])
 
+    def repeats(self, text: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Masks of values equal to an earlier one of their text, and of those found twice or more."""
+        self.work += len(text) * max(1, len(text).bit_length())
+        return _repeats(text, value)
+
     def _n_words(self) -> np.ndarray:
+        self.work += len(self.words.text)
         return np.bincount(self.words.text, minlength=self.piece.rows)
 
     def _word_chars(self) -> np.ndarray:
@@ -83,17 +92,18 @@ class Texts:
         """Text and hash of each line that holds a word."""
         breaks = np.zeros(256, bool)
         breaks[10] = True
+        self.work += len(self.piece.data)
         lines = find_words(self.piece, ~breaks)
         full = np.searchsorted(self.words.start, lines.end) > np.searchsorted(self.words.start, lines.start)
         return lines.text[full], lines.hash[full]
 
     def _n_dup_lines(self) -> np.ndarray:
         text, line = self._lines()
-        return np.bincount(text[_repeats(text, line)[0]], minlength=self.piece.rows)
+        return np.bincount(text[self.repeats(text, line)[0]], minlength=self.piece.rows)
 
     def _n_repeat_words(self) -> np.ndarray:
         window, at = runs_of_words(self.words.hash, self.words.text, WINDOW)
-        twice = at[_repeats(self.words.text[at], window)[1]]
+        twice = at[self.repeats(self.words.text[at], window)[1]]
         marks = np.zeros(len(self.words.text) + 1, np.int64)
         marks[twice] += 1
         np.subtract.at(marks, twice + WINDOW, 1)
@@ -158,19 +168,23 @@ RULES = [
 ]
 
 
-def ordered_rules(sample: Sequence[str | None], rules: Sequence[Rule] = RULES) -> list[Rule]:
-    """The rules by rejections per second on the sample, most first; ties keep their order.
+def ordered_rules(sample: Sequence[str | None], rules: Sequence[Rule] = RULES, made: Sequence[str] = ()) -> list[Rule]:
+    """The rules by rejections per cost on the sample, most first; ties keep their order.
 
-    Each rule is timed on fresh counts, as if it came first.
+    Costs are the array elements that a rule goes through, as if it came first but
+    the counts ``made`` were there already. Unlike clock time they are the same in
+    every run, so reruns name the same rule for a text that breaks several.
     """
-    texts = [Texts.of(p) for p in pieces(pa.array(sample, pa.string()))]
-    worth = []
-    for rule in rules:
-        began, rejected = time.perf_counter(), 0
-        for t in texts:
-            rejected += int(rule.fails(Texts(t.piece, t.words)).sum())
-        worth.append(rejected / max(time.perf_counter() - began, 1e-9))
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i])]
+    cost, rejected = np.zeros(len(rules)), np.zeros(len(rules))
+    for piece in pieces(pa.array(sample, pa.string())):
+        known = Texts.of(piece)
+        for name in made:
+            known.count(name)
+        for i, rule in enumerate(rules):
+            texts = Texts(piece, known.words, dict(known.made))
+            rejected[i] += rule.fails(texts).sum()
+            cost[i] += texts.work + piece.rows
+    return [rules[i] for i in np.argsort(-rejected / np.maximum(cost, 1), kind="stable")]
 
 
 def cascade(texts: Texts, rules: Sequence[Rule]) -> np.ndarray:
@@ -186,6 +200,30 @@ def cascade(texts: Texts, rules: Sequence[Rule]) -> np.ndarray:
     return verdict
 
 
+def _first_texts(docs: DataFrame, rows: int) -> list[str | None]:
+    """Texts to order the rules by. The first ones do: a fair draw would read the whole table once more."""
+    return [r[0] for r in docs.select(F.col("text").cast("string")).limit(rows).toLocalIterator()]
+
+
+def only_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> DataFrame:
+    """The rows whose ``text`` passes every rule, with all their columns.
+
+    No count is made for a text that a cheaper rule has rejected. Null and empty
+    texts have no words and go; repeated rows are judged each; an empty table
+    stays empty. Other columns are passed on as they are, whatever their names.
+    """
+    ranked = ordered_rules(_first_texts(docs, sample_rows), rules)
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(place).cast(pa.string())):
+                good = np.flatnonzero(cascade(Texts.of(piece), ranked) < 0)
+                yield batch.take(pa.array(piece.first + good))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> DataFrame:
     """Exact counts, the verdict and the rejecting rule of every document.
 
@@ -193,10 +231,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 500
     row: doc_id, the counts, base_failed, kept and rejected_by (null if kept).
     A null or empty text has no words and is rejected; repeated rows are judged
     each; an empty table gives an empty result. Only the order of the rules
-    comes from a sample of at most ``sample_rows`` texts.
+    comes from a sample of at most ``sample_rows`` texts. The counts are reported
+    for every text, so here the rules save only what they need beyond them.
     """
-    ranked = ordered_rules([r[0] for r in docs.select("text").limit(sample_rows).toLocalIterator()], rules)
-    # The five counts are reported for every text, so the rules share them.
+    ranked = ordered_rules(_first_texts(docs, sample_rows), rules, COUNTS)
     names = [r.name for r in ranked]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

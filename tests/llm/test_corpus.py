@@ -259,3 +259,27 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (similar.near_duplicates(empty), quality.judge(empty), passages.without_repeats(empty), secrets.find_secrets(empty), personal.find_personal(empty, personal.train_tagger([]))):
         assert result.count() == 0
+
+
+def test_filter_keeps_what_the_verdict_keeps(spark, docs):
+    extra = docs.selectExpr("doc_id", "text", "-doc_id as kept", "'x' as n_words")
+    good = {r.doc_id: r for r in quality.only_good(extra).collect()}
+    verdicts = {r.doc_id: r.kept for r in quality.judge(docs).collect()}
+    assert set(good) == {i for i, kept in verdicts.items() if kept} and 0 < len(good) < len(verdicts)
+    assert all(r.kept == -i and r.n_words == "x" for i, r in good.items())
+    assert quality.only_good(extra.where("false")).count() == 0
+
+
+def test_cheap_rules_that_reject_come_first():
+    few, windows = quality.BASE_RULES
+    symbols = next(r for r in quality.RULES if r.name == "many_symbols")
+    sample = ["word"] * 5 + [" ".join(f"w{i}" for i in range(50))] * 5 + ["one two three four five six seven eight " * 9] * 4
+    assert [r.name for r in quality.ordered_rules(sample, [symbols, windows, few])] == ["few_words", "repeated_windows", "many_symbols"]
+
+
+def test_rejected_texts_are_not_counted_again():
+    counted = []
+    late = quality.Rule("late", lambda t: counted.append(t.piece.rows) or np.zeros(t.piece.rows, bool))
+    (piece,) = quality.pieces(pa.array(["too short"] * 7 + ["word " * 30] * 2))
+    assert quality.cascade(quality.Texts.of(piece), [quality.BASE_RULES[0], late]).tolist() == [0] * 7 + [-1] * 2
+    assert counted == [2]
