@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from paddock import DEFAULT_EARLIER_MONTH, DEFAULT_MONTH
 from paddock.functions.columns import looks_garbled
-from paddock.operators.storage import file_status, scratch_path, stored_once
+from paddock.operators.storage import (
+    mark_published,
+    new_version,
+    published_version,
+    read_published,
+    scratch_path,
+    stored_once,
+    write_version_table,
+)
 from paddock.schema import ENTRY_KEY, FLAT_COLUMNS, FLAT_NAMES, RACE_KEY, REQUIRED_NAMES, SNAPSHOT_NAMES
 from paddock.sources.tables import month_results, snapshot_rows
 
@@ -158,6 +166,7 @@ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.series = rb.series AND a.season = rb.s
 STORE_PARTITIONS = ["season", "series_bucket"]
 SERIES_BUCKETS = 8
 STORE_DDL = ", ".join([*[f"`{n}` {t}" for n, t in FLAT_COLUMNS], "loaded_month string, series_bucket int"])
+PARTITIONS_DDL = "season int, series_bucket int, version string"
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:
@@ -186,22 +195,55 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *STORE_PARTITIONS)
 
 
+def _write_partitions(
+    store: str, rows: DataFrame, month: str, written: set[tuple], kept: dict[tuple, str]
+) -> None:
+    """Write ``rows`` as a new version of the partitions ``written``, then publish it.
+
+    ``kept`` names the version of every other partition. The list of partitions is
+    bounded by the calendar: seasons times buckets.
+    """
+    spark = rows.sparkSession
+    version = new_version()
+    folder = f"{store}/rows/version={version}"
+    _clustered(rows).write.partitionBy(*STORE_PARTITIONS).parquet(folder)
+    current = kept | dict.fromkeys(written, version)
+    listed = spark.createDataFrame([(*k, v) for k, v in current.items()], PARTITIONS_DDL)
+    write_version_table(listed.coalesce(1), store, version, "partitions")
+    mark_published(spark, store, version, month)
+
+
 def create_results_store(rows: DataFrame, store: str, month: str) -> None:
     """Start a results store from one month's deduplicated rows."""
-    (
-        _clustered(_bucketed(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month))))
-        .write.mode("errorifexists")
-        .partitionBy(*STORE_PARTITIONS)
-        .parquet(store)
+    stamped = stored_once(
+        _bucketed(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month))), "first-month"
     )
+    _write_partitions(store, stamped, month, _partition_names(stamped), {})
+
 
+def _partition_names(rows: DataFrame) -> set[tuple]:
+    return {tuple(r) for r in rows.select(*STORE_PARTITIONS).distinct().collect()}
 
-def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(STORE_DDL).parquet(store)
+
+def _partitions(spark: SparkSession, store: str) -> dict[tuple, str]:
+    """The current version of each partition of a store."""
+    listed = read_published(spark, store, "partitions")
+    return {(r.season, r.series_bucket): r.version for r in listed.collect()}
+
+
+def _stored_rows(spark: SparkSession, store: str, partitions: dict[tuple, str]) -> DataFrame:
+    if not partitions:
+        return spark.createDataFrame([], STORE_DDL)
+    folders = [
+        f"{store}/rows/version={v}/season={season}/series_bucket={bucket}"
+        for (season, bucket), v in partitions.items()
+    ]
+    reader = spark.read.schema(STORE_DDL).option("basePath", f"{store}/rows")
+    return reader.parquet(*folders).select(*FLAT_NAMES, "loaded_month", "series_bucket")
 
 
 def read_results_store(spark: SparkSession, store: str) -> DataFrame:
-    return _stored_rows(spark, store).select(*FLAT_NAMES, "loaded_month")
+    return _stored_rows(spark, store, _partitions(spark, store)).select(*FLAT_NAMES, "loaded_month")
 
 
 def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month: str) -> int:
@@ -209,27 +251,21 @@ def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month
     of entries inserted or replaced.
 
     The store is partitioned by season and a hash of the series. Only
-    partitions holding a new or changed entry are rewritten, through dynamic
-    partition overwrite; their new contents are stored elsewhere first, because a
-    job may not overwrite files it is still reading. Rerunning finds nothing
-    changed and writes nothing, and no entry is ever deleted.
+    partitions holding a new or changed entry are written, as a new version that
+    readers follow once it is complete: a run that stops half-way leaves the
+    table as it was. Rerunning finds nothing changed and writes nothing, and no
+    entry is ever deleted.
     """
-    current = _stored_rows(spark, store)
+    partitions = _partitions(spark, store)
+    current = _stored_rows(spark, store, partitions)
     changed = stored_once(_bucketed(changed_entries(current, updates, month)), "changed")
-    touched = changed.select(*STORE_PARTITIONS).distinct()
-    if touched.isEmpty():
+    touched = _partition_names(changed)
+    if not touched:
         return 0
-    kept = current.join(touched, STORE_PARTITIONS, "left_semi").join(
-        changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"
-    )
-    rewritten = stored_once(kept.unionByName(changed), "rewritten")
-    (
-        _clustered(rewritten)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*STORE_PARTITIONS)
-        .parquet(store)
-    )
+    old = {k: v for k, v in partitions.items() if k in touched}
+    kept = _stored_rows(spark, store, old).join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+    others = {k: v for k, v in partitions.items() if k not in touched}
+    _write_partitions(store, kept.unionByName(changed), month, touched, others)
     return changed.count()
 
 
@@ -242,12 +278,12 @@ def merge_month_into_results(
 ) -> DataFrame:
     """Build a results store from month A, upsert month B into it, return the store.
 
-    A store that is already there is kept, so a rerun changes nothing. One whose
-    creation was interrupted is an error. Without ``store`` a fresh folder under
+    A store that is already there is kept, so a rerun changes nothing; one whose
+    creation was interrupted is created anew. Without ``store`` a fresh folder under
     the checkpoint root is used.
     """
     store = store or scratch_path(spark, "results-store")
-    if file_status(spark, f"{store}/_SUCCESS") is None:
+    if published_version(spark, store) is None:
         create_results_store(month_results(spark, root, month_a), store, month_a)
     upsert_into_store(spark, store, snapshot_rows(spark, root, month_b, FLAT_NAMES), month_b)
     return read_results_store(spark, store)

@@ -43,6 +43,25 @@ def test_merge_is_idempotent(spark, odd, tmp_path):
     assert sorted(map(tuple, again.collect()), key=repr) == before
 
 
+def test_a_stopped_merge_leaves_the_store_whole(spark, odd, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    history.create_results_store(history.month_results(spark, odd, "2026-11"), store, "2026-11")
+    stored = lambda: sorted(map(tuple, history.read_results_store(spark, store).collect()), key=repr)
+    before, newer = stored(), history.month_results(spark, odd, "2026-12")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "mark_published", stop)
+        with pytest.raises(KeyboardInterrupt):
+            history.upsert_into_store(spark, store, newer, "2026-12")
+    assert stored() == before
+    assert history.upsert_into_store(spark, store, newer, "2026-12") > 0
+    whole = history.merge_month_into_results(spark, odd).collect()
+    assert stored() == sorted(map(tuple, whole), key=repr) != before
+
+
 def test_results_store_keeps_ids_as_text(spark, odd, tmp_path):
     rows = history.month_results(spark, odd, "2026-12").limit(3).withColumn("series", F.lit("0012"))
     history.create_results_store(rows, str(tmp_path / "store"), "2026-12")
