@@ -26,7 +26,10 @@ def dense_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame
     ordered on all their columns), which makes the keys independent of input
     order and partitioning.
 
-    Rows are range-partitioned on the order and sorted within partitions; then
+    The rows are stored first, so that ``df`` is computed once and its size is
+    known. Rows that Spark reads as one partition are numbered by a plain window.
+
+    More rows are range-partitioned on the order and sorted within partitions; then
     ``monotonically_increasing_id`` holds the partition index in its upper 31
     bits and the row's place within the partition in its lower 33. The tagged
     rows are stored in the shared scratch folder, because a sampled range
@@ -34,8 +37,12 @@ def dense_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame
     Partition sizes give each partition its starting offset; that table has one
     row per partition, so broadcasting it is safe whatever the data size.
     """
+    rows = stored_once(df, "to-number")
+    if rows.rdd.getNumPartitions() <= 1:
+        place = F.row_number().over(Window.orderBy(*order))
+        return rows.coalesce(1).withColumn(name, place.cast("bigint"))
     tagged = stored_once(
-        df.repartitionByRange(*order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id()),
         "numbered",
