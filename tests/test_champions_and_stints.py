@@ -56,6 +56,16 @@ def test_cuts_match_exhaustive_search(seed):
     assert stints.steady_stretches(times, 4) == [-s for s in min(options)[2]]
 
 
+def test_a_very_long_race_is_cut(spark, tmp_path):
+    # Made up: 4000 laps at three paces, and a short race beside them.
+    rows = [("s", 2021, 1, "ada", lap, (90_000, 95_000, 91_000)[lap // 1500]) for lap in range(4000)] + [("s", 2021, 1, "bo", 7, 90_001)]
+    spark.createDataFrame(rows * 2, "series string, season int, round int, driver_id string, lap int, millis long").write.parquet(f"{tmp_path}/lap_times.parquet")
+    got = stints.race_stints(spark, str(tmp_path)).orderBy("driver_id", "stint").collect()
+    assert [tuple(r)[3:] for r in got] == [
+        ("ada", 1, 0, 1499, 1500, 90_000.0), ("ada", 2, 1500, 2999, 1500, 95_000.0), ("ada", 3, 3000, 3999, 1000, 91_000.0), ("bo", 1, 7, 7, 1, 90_001.0),
+    ]
+
+
 def test_stints_cover_every_lap(spark, odd):
     laps = spark.read.parquet(f"{odd}/lap_times.parquet").distinct().toPandas()
     times = {k: g.sort_values("lap") for k, g in laps.groupby(["series", "season", "round", "driver_id"])}
