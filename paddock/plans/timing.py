@@ -15,13 +15,29 @@ from paddock import DEFAULT_MONTH
 from paddock.schema import RACE_KEY
 from paddock.sources.tables import LAP_TIMES, QUALIFYING_RESULTS, read_table, snapshot_rows
 
+#: Rows of a feed for one task.
+TASK_ROWS = 500_000
 SESSIONS = ["q3_millis", "q2_millis", "q1_millis"]  # last first
 
 
+def once_by_race(rows: DataFrame) -> DataFrame:
+    """The lines of a feed with repeated ones counted once, dealt out by race.
+
+    Tasks are given a number of rows, not of bytes: lap times shrink to a few bytes each when they travel, so by
+    bytes tens of millions would meet in one task. Repeated lines are found by sorting, which unlike a hash table
+    can use the disk; what comes back is in order of race, driver and the other columns.
+    """
+    driver = [*RACE_KEY, "driver_id"]
+    others = [c for c in rows.columns if c not in driver]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+    before = F.lag(F.struct(*others)).over(Window.partitionBy(*driver).orderBy(*others))
+    marked = rows.repartition(tasks, *RACE_KEY).withColumn("_before", before)
+    return marked.where(~F.struct(*others).eqNullSafe(F.col("_before"))).drop("_before")
+
+
 def race_laps(spark: SparkSession, root: str) -> DataFrame:
     """All laps with repeated lines counted once, dealt out by race."""
-    laps = read_table(spark, root, LAP_TIMES).select(*RACE_KEY, "driver_id", "lap", "millis")
-    return laps.repartition(*RACE_KEY).distinct()
+    return once_by_race(read_table(spark, root, LAP_TIMES).select(*RACE_KEY, "driver_id", "lap", "millis"))
 
 
 def _finishes(spark: SparkSession, root: str, month: str) -> DataFrame:

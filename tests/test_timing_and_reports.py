@@ -34,6 +34,14 @@ def test_lead_changes_and_missing_laps(spark, tmp_path):
     assert [(r.spell, r.driver_id, r.first_lap, r.last_lap) for r in got] == [(1, "ada", 1, 1), (2, "bo", 2, 2), (3, "ada", 3, 3)]
 
 
+def test_tasks_take_a_bounded_number_of_laps(spark, odd, monkeypatch):
+    source = spark.read.parquet(f"{odd}/lap_times.parquet")
+    monkeypatch.setattr(timing, "TASK_ROWS", source.count() // 40)
+    laps = timing.race_laps(spark, odd)
+    assert laps.rdd.getNumPartitions() >= 40
+    assert sorted(map(tuple, laps.collect())) == sorted(map(tuple, source.select(*laps.columns).distinct().collect()))
+
+
 def test_title_is_decided_when_the_gap_exceeds_what_is_left(spark, tmp_path):
     # Made-up seasons: ada is safe after round 2 of 3; in 2022 two drivers end level.
     points = {(2021, 1): {"ada": 25, "bo": 10}, (2021, 2): {"ada": 25}, (2021, 3): {"bo": 25, "cy": 18},
