@@ -31,11 +31,17 @@ def chances(points: np.ndarray, left: int, draw: np.random.Generator, trials: in
     # Whoever can't reach what the leader has for certain needn't be followed.
     within = np.flatnonzero(total + left * points.max(0) >= ahead - 1e-6)
     won = np.zeros(points.shape[1])
+    if len(within) == 1:
+        won[within] = 1
+        return won
     for first in range(0, trials, _AT_ONCE):
-        times = draw.multinomial(left, np.full(len(points), 1 / len(points)), min(_AT_ONCE, trials - first))
-        ends = total[within] + times @ points[:, within]
-        top = np.isclose(ends, ends.max(1, keepdims=True), atol=1e-6)
-        won[within] += (top / top.sum(1, keepdims=True)).sum(0)
+        n, played = min(_AT_ONCE, trials - first), len(points)
+        # How often each round is repeated in each trial.
+        repeats = draw.integers(played, size=(n, left)) + played * np.arange(n)[:, None]
+        times = np.bincount(repeats.ravel(), minlength=n * played).reshape(n, played)
+        ends = total[within][:, None] + points[:, within].T @ times.T.astype(float)
+        top = (ends >= ends.max(0) - 1e-6).astype(float)
+        won[within] += top @ (1 / top.sum(0))
     return won / trials
 
 
@@ -50,14 +56,16 @@ def title_chances(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) ->
         table = rows.pivot_table(index="round", columns="driver_id", values="points", aggfunc="sum")
         seen, points = table.notna().cummax().to_numpy(), table.fillna(0).to_numpy()
         name = (rows["series"].iloc[0], int(rows["season"].iloc[0]))
-        draw, out = np.random.default_rng(zlib.crc32(repr(name).encode())), []
-        for k, number in enumerate(table.index, 1):
-            there = np.flatnonzero(seen[k - 1])
-            found = chances(points[:k, there], len(table) - k, draw)
-            out.append(pd.DataFrame({"round": number, "driver_id": table.columns[there], "points": points[:k, there].sum(0), "title_chance": found}))
-        return pd.concat(out).assign(series=name[0], season=name[1])[columns]
+        draw, found = np.random.default_rng(zlib.crc32(repr(name).encode())), np.zeros(points.shape)
+        for k, there in enumerate(seen, 1):
+            found[k - 1, there] = chances(points[:k, there], len(table) - k, draw)
+        after, who = np.nonzero(seen)
+        out = {"round": table.index[after], "driver_id": table.columns[who], "points": points.cumsum(0)[seen], "title_chance": found[seen]}
+        return pd.DataFrame(out).assign(series=name[0], season=name[1])[columns]
 
     columns = ["series", "season", "round", "driver_id", "points", "title_chance"]
     entries = month_results(spark, root, month, ["driver_id", "points"])
     rounds = entries.groupBy("series", "season", "round", "driver_id").agg(F.sum("points").alias("points"))
-    return rounds.groupBy("series", "season").applyInPandas(season, "series string, season int, round int, driver_id string, points double, title_chance double")
+    # A season is small but takes long, so seasons are dealt out by number: by size, many would share a task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rounds.repartition(tasks, "series", "season").groupBy("series", "season").applyInPandas(season, "series string, season int, round int, driver_id string, points double, title_chance double")
