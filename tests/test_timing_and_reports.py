@@ -42,6 +42,11 @@ def test_tasks_take_a_bounded_number_of_laps(spark, odd, monkeypatch):
     assert sorted(map(tuple, laps.collect())) == sorted(map(tuple, source.select(*laps.columns).distinct().collect()))
 
 
+def test_pace_does_not_depend_on_the_number_of_tasks(spark, compare, odd, monkeypatch):
+    monkeypatch.setattr(timing, "TASK_ROWS", 1000)
+    compare(timing.race_pace(spark, odd), odd, timing.RACE_PACE_SQL)
+
+
 def test_title_is_decided_when_the_gap_exceeds_what_is_left(spark, tmp_path):
     # Made-up seasons: ada is safe after round 2 of 3; in 2022 two drivers end level.
     points = {(2021, 1): {"ada": 25, "bo": 10}, (2021, 2): {"ada": 25}, (2021, 3): {"bo": 25, "cy": 18},
