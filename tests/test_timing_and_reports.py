@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from paddock.operators.storage import read_published
-from paddock.plans import reports, standings, timing
+from paddock.plans import coverage, reports, standings, timing
 
 CASES = [
     (timing.qualifying_poles, timing.QUALIFYING_POLES_SQL),
@@ -47,6 +47,11 @@ def test_pace_does_not_depend_on_the_number_of_tasks(spark, compare, odd, monkey
     compare(timing.race_pace(spark, odd), odd, timing.RACE_PACE_SQL)
 
 
+def test_coverage_does_not_depend_on_the_number_of_tasks(spark, compare, odd, monkeypatch):
+    monkeypatch.setattr(timing, "TASK_ROWS", 1000)
+    compare(coverage.race_feed_coverage(spark, odd), odd, coverage.RACE_FEED_COVERAGE_SQL)
+
+
 def test_title_is_decided_when_the_gap_exceeds_what_is_left(spark, tmp_path):
     # Made-up seasons: ada is safe after round 2 of 3; in 2022 two drivers end level.
     points = {(2021, 1): {"ada": 25, "bo": 10}, (2021, 2): {"ada": 25}, (2021, 3): {"bo": 25, "cy": 18},
