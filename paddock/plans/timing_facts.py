@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paddock import DEFAULT_LOAD_DATE, DEFAULT_MONTH
 from paddock.operators.storage import mark_published, new_version, published_version, read_published, scratch_path, stored_once, write_version_table
 from paddock.plans.refresh import refresh_warehouse
+from paddock.plans.timing import once_by_race
 from paddock.schema import RACE_KEY
 from paddock.sources.tables import LAP_TIMES, QUALIFYING_RESULTS, read_table
 
@@ -33,9 +34,7 @@ def driver_entries(spark: SparkSession, target: str) -> DataFrame:
 
 def load_fact(rows: DataFrame, entries: DataFrame, columns: list[str], times: list[str], folder: tuple[str, str], name: str) -> DataFrame:
     """Write ``fact_<name>`` and ``quarantine_<name>`` into a version; returns one row that sums them up."""
-    # Repeated lines share all columns, so the races they are dealt out by serve the join as well.
-    distinct = rows.repartition(*RACE_KEY).distinct()
-    matched = stored_once(distinct.join(entries, [*RACE_KEY, "driver_id"], "left"), f"matched-{name}")
+    matched = stored_once(once_by_race(rows).join(entries, [*RACE_KEY, "driver_id"], "left"), f"matched-{name}")
     write_version_table(matched.where("result_key is null").select(*rows.columns), *folder, f"quarantine_{name}")
     fact = matched.where("result_key is not null").select(*ENTRY_KEYS, *columns)
     stored = rows.sparkSession.read.schema(fact.schema).parquet(write_version_table(fact, *folder, f"fact_{name}"))
