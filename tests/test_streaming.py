@@ -8,6 +8,7 @@ import json
 import pytest
 
 from paddock.plans import extract
+from paddock.sources import api_pages
 from paddock.streaming import health, pages
 
 
@@ -104,3 +105,10 @@ def test_late_retry_replaces_earlier_rows_and_restart_resumes(spark, tmp_path):
     assert [(r.driver_id, r.points) for r in again.collect()] == [("ada", 25.0)]
     flat = pages.read_flat_results(spark, sink)
     assert [r.points for r in flat.collect()] == [25.0]
+
+
+def test_decoding_tasks_take_a_bounded_number_of_pages(spark, odd, monkeypatch):
+    landed = spark.read.parquet(f"{odd}/api_pages.parquet").coalesce(1)
+    monkeypatch.setattr(api_pages, "TASK_PAGES", 1)
+    spread = api_pages.spread(landed)
+    assert spread.rdd.getNumPartitions() >= landed.count() == spread.count()
