@@ -196,9 +196,9 @@ def _clustered(rows: DataFrame) -> DataFrame:
 
 
 def _write_partitions(
-    store: str, rows: DataFrame, month: str, written: set[tuple], kept: dict[tuple, str]
+    store: str, rows: DataFrame, month: str, kept: dict[tuple, str]
 ) -> None:
-    """Write ``rows`` as a new version of the partitions ``written``, then publish it.
+    """Write ``rows`` as a new version of their partitions, then publish it.
 
     ``kept`` names the version of every other partition. The list of partitions is
     bounded by the calendar: seasons times buckets.
@@ -206,8 +206,9 @@ def _write_partitions(
     spark = rows.sparkSession
     version = new_version()
     folder = f"{store}/rows/version={version}"
-    _clustered(rows).write.partitionBy(*STORE_PARTITIONS).parquet(folder)
-    current = kept | dict.fromkeys(written, version)
+    _clustered(rows).write.partitionBy(*STORE_PARTITIONS).option("compression", "zstd").parquet(folder)
+    written = spark.read.schema(STORE_DDL).parquet(folder)
+    current = kept | dict.fromkeys(_partition_names(written), version)
     listed = spark.createDataFrame([(*k, v) for k, v in current.items()], PARTITIONS_DDL)
     write_version_table(listed.coalesce(1), store, version, "partitions")
     mark_published(spark, store, version, month)
@@ -215,10 +216,8 @@ def _write_partitions(
 
 def create_results_store(rows: DataFrame, store: str, month: str) -> None:
     """Start a results store from one month's deduplicated rows."""
-    stamped = stored_once(
-        _bucketed(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month))), "first-month"
-    )
-    _write_partitions(store, stamped, month, _partition_names(stamped), {})
+    stamped = _bucketed(rows.select(*FLAT_NAMES).withColumn("loaded_month", F.lit(month)))
+    _write_partitions(store, stamped, month, {})
 
 
 def _partition_names(rows: DataFrame) -> set[tuple]:
@@ -265,7 +264,7 @@ def upsert_into_store(spark: SparkSession, store: str, updates: DataFrame, month
     old = {k: v for k, v in partitions.items() if k in touched}
     kept = _stored_rows(spark, store, old).join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
     others = {k: v for k, v in partitions.items() if k not in touched}
-    _write_partitions(store, kept.unionByName(changed), month, touched, others)
+    _write_partitions(store, kept.unionByName(changed), month, others)
     return changed.count()
 
 
