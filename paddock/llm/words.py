@@ -17,7 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE = 4 << 20
+#: The arrays made for a piece take up to a hundred times its size.
+PIECE = 1 << 20
 _BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -147,6 +148,17 @@ def test_secrets_known_and_random(spark):
     assert secrets.redact(spark.createDataFrame([(0, texts[0])], SCHEMA)).first().text == 'é <secret>" end'
 
 
+def test_the_scan_for_secrets_needs_little_memory_for_large_batches():
+    text = " ".join(WORDS) * 20
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": [text] * 4000})
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in secrets._scan([batch])) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 10 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_random_keys_without_digits_are_secrets(spark):
     # The key is made up for this test.
     texts = ["key qWmZrTbXkLpVnHsYdGfJcRtQ end", "Donaudampfschifffahrtsgesellschaft", "call getElementsByTagNameAndClass here"]
