@@ -12,6 +12,8 @@ from paddock.plans.extract import ingest_api_pages
 from paddock.schema import FLAT_NAMES
 from paddock.sources.tables import snapshot_rows
 
+#: Results for one task.
+TASK_ROWS = 150_000
 ATTRIBUTES = ["given_name", "family_name", "date_of_birth", "driver_nationality", "permanent_number", "code"]
 LATEST_ENTRY = ["season", "round", "series", "position"]
 
@@ -39,7 +41,9 @@ def driver_versions(results: DataFrame) -> DataFrame:
 def publish_versions(results: DataFrame, target: str) -> None:
     """Store ``dim_driver_version`` and ``fact_entry``, all results with the key of the version valid in their month.
 
-    A month's results find their version by equal driver and month, so no range has to be searched.
+    Repeated lines of a month count once. A month's results find their version by equal driver and month,
+    so no range has to be searched. Whole rows are dealt out by these two once, which serves both to find
+    repeated lines and to join the keys; the versions need few columns and are taken from the rows as they come.
     """
     spark, version = results.sparkSession, new_version()
     monthly = stored_once(driver_versions(results), "driver-months")
@@ -47,7 +51,8 @@ def publish_versions(results: DataFrame, target: str) -> None:
     keyed = dense_number(monthly.where("month = valid_from").select(*columns), [F.asc("driver_id"), F.asc("valid_from")], "version_key")
     path = write_version_table(keyed.select("version_key", *columns), target, version, "dim_driver_version")
     keys = monthly.join(spark.read.parquet(path).select("version_key", "driver_id", "valid_from"), ["driver_id", "valid_from"]).select("driver_id", "month", "version_key")
-    facts = results.join(keys, ["driver_id", "month"]).drop(*ATTRIBUTES)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-results.count() // TASK_ROWS))
+    facts = results.repartition(tasks, "driver_id", "month").distinct().join(keys, ["driver_id", "month"]).drop(*ATTRIBUTES)
     write_version_table(facts, target, version, "fact_entry")
     mark_published(spark, target, version, "driver versions")
 
@@ -61,7 +66,6 @@ def dim_driver_versions(spark: SparkSession, root: str, run_month: str = DEFAULT
     target = target or scratch_path(spark, "driver-versions")
     extracted = ingest_api_pages(spark, root, run_month).withColumn("month", F.lit(run_month))
     earlier = snapshot_rows(spark, root).where(F.col("snapshot_month") != run_month).withColumnRenamed("snapshot_month", "month")
-    results = extracted.unionByName(earlier.select(*FLAT_NAMES, "month")).distinct()
-    publish_versions(stored_once(results, "results"), target)
+    publish_versions(extracted.unionByName(earlier.select(*FLAT_NAMES, "month")), target)
     entries = read_published(spark, target, "fact_entry").groupBy("version_key").agg(F.count("*").alias("entries"))
     return read_published(spark, target, "dim_driver_version").join(entries, "version_key").drop("version_key")

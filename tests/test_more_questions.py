@@ -58,6 +58,17 @@ def test_every_result_finds_the_driver_of_its_month(spark, odd, tmp_path):
     assert sum(r.entries for r in got) == len(rows) == read_published(spark, target, "fact_entry").count()
 
 
+def test_repeated_results_refer_to_their_driver_version_once(spark, tmp_path):
+    # Made-up results of one driver; the first line comes twice.
+    line = lambda month, place, code: ("ann", month, "gp", 2020, 1, place, "Ann", "Lee", None, None, None, code)
+    rows = [line("2026-11", 1, "ANN"), line("2026-11", 1, "ANN"), line("2026-11", 2, "ANN"), line("2026-12", 1, "LEE")]
+    columns = "driver_id string, month string, series string, season int, round int, position int, given_name string, family_name string, "
+    columns += "date_of_birth date, driver_nationality string, permanent_number int, code string"
+    versions.publish_versions(spark.createDataFrame(rows, columns), str(tmp_path))
+    stored = read_published(spark, str(tmp_path), "fact_entry").select("month", "position", "version_key").collect()
+    assert sorted(map(tuple, stored)) == [("2026-11", 1, 1), ("2026-11", 2, 1), ("2026-12", 1, 2)]
+
+
 def test_chances_match_all_ways_to_go_on():
     # Made-up points of four drivers, two of them level.
     points = np.array([[25.0, 18, 18, 0], [10, 25, 25, 1], [0, 18, 18, 25]])
