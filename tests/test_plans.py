@@ -6,8 +6,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from paddock.plans import analyses, extract, star
+from paddock.schema import RACE_KEY
 from paddock.sources import api_pages as ap
+from paddock.sources.tables import month_results
 
 
 def plan_of(df) -> str:
@@ -31,6 +35,11 @@ def test_questions_run_without_python(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, fn.__name__
 
 
+def test_entries_are_dealt_out_once_for_questions_about_races(spark, sf001):
+    races = month_results(spark, sf001, "2026-12").groupBy(*RACE_KEY).agg(F.count("circuit_name"))
+    assert races._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_pages_are_decoded_once_after_spreading(spark, sf001):
     pages = ap.pages_of_month(spark, sf001, "2027-01")
     plan = plan_of(ap.staged_rows(pages))
