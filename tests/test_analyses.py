@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+from comparing import duck
 from paddock.plans import analyses as a
 
 CASES = [

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, rows_of
+from comparing import assert_same, duck, rows_of
 from paddock.plans import approx, exports, history
 
 CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from comparing import assert_same
 from paddock.functions.columns import is_classified, lap_time_ms, repair_latin1_garbling
 from paddock.plans import analyses, refresh, star_questions
 from paddock.sources.snapshots import read_csv, write_csv, write_month
