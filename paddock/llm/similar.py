@@ -9,7 +9,8 @@ of its two numbers.
 
 Pairs inside a group of copies are not expanded. Documents with equal sets are
 one node; every posting list is first linked to two of its documents, and only
-documents that are still in different components are then paired.
+documents that are still in different components are then paired, with the
+tokens ordered by how many of these documents have them.
 """
 
 from __future__ import annotations
@@ -115,8 +116,8 @@ class Frequent:
         return np.where(self.tokens[at] == tokens, self.counts[at], BACKGROUND)
 
 
-def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indices of the tokens to post and their places, and by text how many a partner must share."""
+def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the tokens to post, and by text how many a partner must share."""
     cost = frequent.expected(sets.tokens)
     order = np.arange(len(cost))
     for t in np.unique(sets.text[cost != BACKGROUND]).tolist():
@@ -136,7 +137,7 @@ def _prefixes(sets: Sets, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, n
         best_cost = np.minimum(total, best_cost)
     place = np.arange(len(order)) - start[sets.text]
     posted = place < (n - required + best)[sets.text]
-    return order[posted], place[posted], best
+    return order[posted], best
 
 
 def _postings(docs: DataFrame, frequent: Frequent) -> DataFrame:
@@ -147,20 +148,19 @@ def _postings(docs: DataFrame, frequent: Frequent) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 sets = Sets(piece)
-                post, place, least = _prefixes(sets, shared.value)
+                post, least = _prefixes(sets, shared.value)
                 fresh = np.zeros(piece.rows, bool)
                 for i, digest in enumerate(sets.digests.tolist()):
                     fresh[i] = digest not in seen
                     seen.add(digest)
-                kept = fresh[sets.text[post]]
-                post, place = post[kept], place[kept]
+                post = post[fresh[sets.text[post]]]
                 text = sets.text[post]
                 yield pa.RecordBatch.from_arrays(
-                    [as_long(sets.tokens[post]), as_long(sets.digests[text]), pa.array(sets.sizes[text].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(least[text].astype(np.int32))],
-                    names=["token", "doc", "n", "place", "least"],
+                    [as_long(sets.tokens[post]), as_long(sets.digests[text]), pa.array(sets.sizes[text].astype(np.int32)), pa.array(least[text].astype(np.int32))],
+                    names=["token", "doc", "n", "least"],
                 )
 
-    return docs.select("text").mapInArrow(run, "token long, doc long, n int, place int, least int")
+    return docs.select("text").mapInArrow(run, "token long, doc long, n int, least int")
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
@@ -194,6 +194,28 @@ def _sharing(postings: DataFrame) -> DataFrame:
     return postings.groupBy("doc").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(F.col("shared") >= least)
 
 
+def _between_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents in different components that can be similar.
+
+    Takes ``doc``, ``n`` and ``component``. Variants of one text differ in few tokens and have all others in common.
+    Tokens are therefore ordered anew by how many of these documents have them: what variants share then stands
+    behind their own changes, and two of them only meet if they also share some of those.
+    """
+    of_token, of_doc = Window.partitionBy("token"), Window.partitionBy("doc")
+    mixed = F.min("component").over(of_token) != F.max("component").over(of_token)
+    tokens = docs.join(sets, "doc").select("doc", "n", "component", F.explode("tokens").alias("token"))
+    counted = tokens.select("doc", "token", F.count("*").over(of_token).alias("docs"), F.min("n").over(of_token).alias("least_n"), mixed.alias("mixed"))
+    # Tokens of a single component lead to no other one. Of the rest, ``left`` are this one and those behind it.
+    behind = F.row_number().over(of_doc.orderBy(F.desc("docs"), F.desc("token"))).alias("left")
+    ranked = counted.where("mixed").select("doc", "token", "least_n", behind).join(docs, "doc")
+    # Behind the first token that two similar sets share are all others that they share, in either.
+    needed = f"ceil({SIMILAR} * ({{}} + {{}}) / {100 + SIMILAR})"
+    first = ranked.where(f"left >= {needed.format('n', 'least_n')} and left >= ceil({SIMILAR} * n / 100)")
+    posted = staged(first.select("doc", "n", "component", "token", "left", mixed.alias("mixed")).where("mixed").drop("mixed"), "postings")
+    similar = f"a.token = b.token and a.doc < b.doc and a.component != b.component and least(a.left, b.left) >= {needed.format('a.n', 'b.n')}"
+    return posted.alias("a").join(posted.alias("b"), F.expr(similar)).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Set size and similarity component of every document.
 
@@ -238,17 +260,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left = left.withColumn("component", F.coalesce("component", "doc"))
     mixed = left.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
     left = left.join(mixed, "token")
-    left = staged(left.join(_sharing(left).select("doc"), "doc"), "unsettled")
-    # The l-th token that two similar sets share stands at most so far back in either.
-    required = f"ceil({SIMILAR} * (a.n + b.n) / {100 + SIMILAR})"
-    in_front = " and ".join(f"{x}.place < {x}.n - {required} + least(a.least, b.least)" for x in "ab")
-    others = (
-        left.alias("a").join(left.alias("b"), F.expr(f"a.token = b.token and a.doc < b.doc and a.component != b.component and {in_front}"))
-        .groupBy(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first(F.least("a.least", "b.least")).alias("least"))
-        .where("shared >= least")
-    )
-    more = staged(_verified(others.select("a", "b"), sets), "links")
+    unsettled = staged(left.join(_sharing(left).select("doc"), "doc").select("doc", "n", "component").distinct(), "unsettled")
+    more = staged(_verified(_between_components(unsettled, sets), sets), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
 

@@ -295,3 +295,34 @@ def test_rejected_texts_are_not_counted_again():
     (piece,) = quality.pieces(pa.array(["too short"] * 7 + ["word " * 30] * 2))
     assert quality.cascade(quality.Texts.of(piece), [quality.BASE_RULES[0], late]).tolist() == [0] * 7 + [-1] * 2
     assert counted == [2]
+
+
+def test_few_pairs_of_changed_copies_are_compared(spark, monkeypatch):
+    # Made-up text of 200 words; each copy has up to 11 words changed, some of them as in other copies.
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for at in draw.sample(range(200), i % 12):
+            words[at] = draw.choice(WORDS)
+        texts.append(" ".join(words))
+    verified, compared = similar._verified, []
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return verified(pairs, sets)
+
+    monkeypatch.setattr(similar, "_verified", counted)
+    monkeypatch.setattr(similar, "FREQUENT", 1)  # as in a large corpus, of which these copies are a tiny share
+    got = {r.doc_id: r.component_id for r in similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    shingles = [{tuple(t.split()[a : a + 5]) for a in range(196)} for t in texts]
+    known = list(range(len(texts)))
+    for a in known.copy():
+        for b in range(a):
+            if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b]) and known[a] != known[b]:
+                low, high = sorted((known[a], known[b]))
+                known = [low if k == high else k for k in known]
+    assert got == dict(enumerate(known))
+    assert len(set(known)) > 50
+    assert compared[-1] < 2 * len(texts)
