@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontaminate, language, secrets, similar, tokens
-from paddock.llm.staging import staged
+from paddock.llm.staging import leaves_result, staged
+from paddock.operators.dividing import divided
 from paddock.sources.tables import read_table
 
 #: Text in an unknown language needs nearly a phrase for each character; known ones need about a quarter.
@@ -29,14 +30,24 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    first = similar.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    found = similar.near_duplicates(docs)
+    is_first = F.col("doc_id") == F.col("component_id")
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(is_first).alias("first"))
+    some, others = divided(docs.where("doc_id is not null"), staged(ids.where("n > 1 or not first"), "repeated"), "doc_id")
+    kept = some.join(found.where(is_first).select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).union(others)
+
+
+@leaves_result
+def _contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    return decontaminate.contamination(docs, items).where("contaminated").select("doc_id")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that don't repeat benchmark items to any notable part."""
-    found = decontaminate.contamination(docs, read_table(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = _contaminated(docs, read_table(spark, root, "benchmark"))
+    some, others = divided(docs, found, "doc_id")
+    return some.join(found, "doc_id", "left_anti").select(*docs.columns).union(others)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.staging import staged
+from paddock.llm.staging import leaves_result, staged
 from paddock.llm.words import Piece, byte_class, find_words, pieces
+from paddock.operators.dividing import divided
 from paddock.sources.tables import read_table
 
 ASSIGN = re.compile(
@@ -219,12 +220,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@leaves_result
+def _places(docs: DataFrame) -> DataFrame:
+    """The sorted spans of each id that has any."""
+    found = find_secrets(docs).where(F.size("spans") > 0)
+    return found.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("_spans"))
+
+
 def redact(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
     """The rows of ``docs`` with every secret in ``text`` replaced by ``mark``.
 
     Rows that share an id are cut at the places of each of them.
     """
-    spans = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("_spans"))
+    spans = _places(docs)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def step(done: Column, span: Column) -> Column:
@@ -234,4 +242,5 @@ def redact(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
 
     cut = F.aggregate("_spans", start, step, lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    some, others = divided(docs, spans, "doc_id")
+    return some.join(spans, "doc_id", "left").withColumn("text", text).select(*docs.columns).union(others)

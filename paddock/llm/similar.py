@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
-from paddock.llm.staging import staged
+from paddock.llm.staging import leaves_result, staged
 from paddock.llm.words import CODES_LOWER, NOT_SPACE, Piece, as_long, find_words, mix, pieces, runs_of_words
+from paddock.operators.dividing import divided
 from paddock.sources.tables import read_table
 
 SHINGLE = 5
@@ -188,10 +189,21 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _sharing(postings: DataFrame) -> DataFrame:
-    """Documents with enough shared tokens in their prefix for any similar partner."""
-    least = F.floor(F.ceil(F.col("n") * SIMILAR / 100) / LEAST_PART) + 1
-    return postings.groupBy("doc").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where(F.col("shared") >= least)
+def _least_shared() -> Column:
+    """Tokens that a document shares within its prefix with any similar partner, at least."""
+    return F.floor(F.ceil(F.col("n") * SIMILAR / 100) / LEAST_PART) + 1
+
+
+@leaves_result
+def _shared_postings(docs: DataFrame, frequent: Frequent) -> DataFrame:
+    """The postings of documents that share enough of them with others."""
+    of_token = Window.partitionBy("token")
+    posted = _postings(docs, frequent).withColumns({"low": F.min("doc").over(of_token), "high": F.max("doc").over(of_token)})
+    postings = staged(posted.where("low != high").drop("low", "high").distinct(), "postings")
+    # Of a group of copies, the one with fewest tokens of its own is closest to all others.
+    central = (F.col("shared") / F.col("n")).alias("central")
+    shared = F.count("*").over(Window.partitionBy("doc")).alias("shared")
+    return postings.select("*", shared).where(F.col("shared") >= _least_shared()).select("token", "doc", "n", "least", central)
 
 
 def _between_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,6 +228,7 @@ def _between_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return posted.alias("a").join(posted.alias("b"), F.expr(similar)).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
 
 
+@leaves_result
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Set size and similarity component of every document.
 
@@ -236,16 +249,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     frequent = Frequent(often["hash"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.float64))
 
-    of_token = Window.partitionBy("token")
-    posted = _postings(docs, frequent).withColumns({"low": F.min("doc").over(of_token), "high": F.max("doc").over(of_token)})
-    postings = staged(posted.where("low != high").drop("low", "high").distinct(), "postings")
-    # Of a group of copies, the one with fewest tokens of its own is closest to all others.
-    central = (F.col("shared") / F.col("n")).alias("central")
-    postings = staged(postings.join(_sharing(postings).select("doc", central), "doc"), "postings")
+    postings = _shared_postings(docs, frequent)
 
     firsts = sized.groupBy("doc").agg(F.min("doc_id").alias("doc_id"))
-    wanted = firsts.join(postings.select("doc").distinct(), "doc", "left_semi").select("doc_id")
-    sets = staged(_token_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc"]), "token-sets")
+    nodes = postings.select("doc").distinct()
+    wanted = staged(firsts.where("doc_id is not null").join(nodes, "doc", "left_semi").select("doc_id"), "wanted")
+    some, _ = divided(docs.where("doc_id is not null"), wanted, "doc_id")
+    sets = staged(_token_sets(some).dropDuplicates(["doc"]).join(nodes, "doc", "left_semi"), "token-sets", by="doc")
 
     ends = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max_by("doc", "central").alias("centre"))
     stars = (
@@ -260,7 +270,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left = left.withColumn("component", F.coalesce("component", "doc"))
     mixed = left.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
     left = left.join(mixed, "token")
-    unsettled = staged(left.join(_sharing(left).select("doc"), "doc").select("doc", "n", "component").distinct(), "unsettled")
+    sharing = left.groupBy("doc", "n", "component").agg(F.count("*").alias("shared")).where(F.col("shared") >= _least_shared())
+    unsettled = staged(sharing.drop("shared"), "unsettled")
     more = staged(_verified(_between_components(unsettled, sets), sets), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
